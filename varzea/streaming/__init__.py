@@ -1,0 +1,18 @@
+"""Structured Streaming loads.
+
+Feeds are read with ``readStream`` from their folder (any file order, any
+split into micro-batches) and every micro-batch is merged into versioned
+tables with ``foreachBatch``.  Each merge is idempotent - it keeps the newest
+row per key by load time, then greatest row - so a micro-batch replayed after a
+restart from the checkpoint changes nothing, and repeated rows change
+nothing.
+"""
+
+from varzea.streaming.loads import (
+    event_fact_stream_load,
+    event_load_monitor,
+    live_match_scores,
+    live_standings_stream,
+)
+
+__all__ = ["event_fact_stream_load", "event_load_monitor", "live_match_scores", "live_standings_stream"]
