@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.functions.keys import composite_key, surrogate_key
-from varzea.operators.upsert import after_watermark, guard_batch, high_water_mark, merge_by_key
+from varzea.operators.upsert import after_watermark, guard_batch, high_water_mark, merge_by_key, unique_key_check
 from varzea.plans.common import current_events, current_matches, run_stamp, warehouse_store
 from varzea.sources.feeds import Feeds
 from varzea.sources.store import TableStore
@@ -87,7 +87,7 @@ def upsert_match_fact(store: TableStore, partidas: DataFrame, run_ts=None) -> Da
     batch = build_match_fact(current_matches(partidas), run_ts)
     target = store.read_or_none(MATCH_FACT)
     batch = guard_batch(batch, "match_sk", target, on_schema_change="ignore")
-    return store.write(merge_by_key(target, batch, "match_sk"), MATCH_FACT)
+    return store.write(merge_by_key(target, batch, "match_sk"), MATCH_FACT, check=unique_key_check("match_sk"))
 
 
 def refresh_event_fact(store: TableStore, eventos: DataFrame, match_fact: DataFrame, run_ts=None) -> DataFrame:
@@ -99,7 +99,7 @@ def refresh_event_fact(store: TableStore, eventos: DataFrame, match_fact: DataFr
     batch = build_event_fact(current_events(eventos), match_fact, run_ts)
     target = store.read_or_none(EVENT_FACT)
     batch = guard_batch(batch, "event_sk", target, on_schema_change="fail")
-    return store.write(batch, EVENT_FACT)
+    return store.write(batch, EVENT_FACT, check=unique_key_check("event_sk"))
 
 
 def load_event_fact_incremental(store: TableStore, eventos: DataFrame, match_fact: DataFrame, run_ts=None) -> DataFrame:
@@ -119,7 +119,7 @@ def load_event_fact_incremental(store: TableStore, eventos: DataFrame, match_fac
     if batch.isEmpty():
         return target
     batch = guard_batch(batch, "event_sk", target, on_schema_change="fail")
-    return store.write(merge_by_key(target, batch, "event_sk"), EVENT_FACT)
+    return store.write(merge_by_key(target, batch, "event_sk"), EVENT_FACT, check=unique_key_check("event_sk"))
 
 
 # ---- jobs over a feed folder -------------------------------------------------

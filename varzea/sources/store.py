@@ -2,9 +2,11 @@
 
 Spark cannot overwrite a Parquet folder it is reading, and plain Parquet has
 no atomic replace.  Each write therefore goes to a new version folder
-``<root>/<table>/version-<n>``; Spark's job commit writes ``_SUCCESS`` last, and
-readers take the newest version that has it.  A failed or interrupted write
-leaves the previous version readable.  One writer per table is assumed, as in
+``<root>/<table>/version-<n>``.  After Spark's job commit, an optional check
+runs on the *written* files (a cheap columnar scan, instead of recomputing
+the plan), and only then is a ``_COMMITTED`` marker created; readers take the
+newest version that has it.  A failed, rejected or interrupted write leaves
+the previous version readable.  One writer per table is assumed, as in
 a scheduled run.  Where a catalog with row-level operations is available,
 ``DataFrame.mergeInto`` can take the place of the rewrite in :mod:`upsert`.
 """
@@ -13,8 +15,11 @@ from __future__ import annotations
 
 import re
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^version-(\d{6})$")
 
 
@@ -35,7 +40,7 @@ class TableStore:
         found = []
         for status in self._fs.listStatus(table):
             m = _VERSION.match(status.getPath().getName())
-            if m and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+            if m and self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -55,11 +60,13 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.
 
-        Reading back cuts the lineage, so later steps start from the stored
-        files instead of recomputing the plan.
+        ``check`` receives the written version and raises to reject it; a
+        rejected version is removed (it was made by this call) and never
+        becomes visible.  Reading back cuts the lineage, so later steps start
+        from the stored files instead of recomputing the plan.
         """
         table = self._Path(f"{self.root}/{name}")
         nxt = 1
@@ -69,4 +76,12 @@ class TableStore:
             nxt = max(taken, default=0) + 1
         path = f"{self.root}/{name}/version-{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        written = self.spark.read.parquet(path)
+        if check is not None:
+            try:
+                check(written)
+            except Exception:
+                self._fs.delete(self._Path(path), True)
+                raise
+        self._fs.create(self._Path(path, COMMIT_MARKER)).close()
+        return written
