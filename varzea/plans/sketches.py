@@ -19,19 +19,27 @@ from varzea.sources.feeds import Feeds
 # Sketch size: 2^14 registers gives a relative standard error near 0.8%; small
 # groups stay in the sketch's exact (list or set) mode.
 HLL_LG_K = 14
+# Editions whose estimate is below this are recounted exactly.
+EXACT_BELOW = 500
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
 def build_approx_distinct_players(eventos: DataFrame, matches: DataFrame) -> DataFrame:
+    """HLL estimate per edition; editions the sketch puts below
+    ``EXACT_BELOW`` are counted exactly in a second pass that reads only their
+    rows, so small counts are exact and large ones cost a fixed-size sketch."""
+    keys = ["tournament_id", "match_season_year"]
     ev = with_match_context(eventos.where(F.col("player_id").isNotNull()), matches)
-    sketches = ev.groupBy("tournament_id", "match_season_year").agg(
-        F.hll_sketch_agg("player_id", HLL_LG_K).alias("__sketch")
-    )
-    return sketches.select(
-        "tournament_id", "match_season_year",
-        F.round(F.hll_sketch_estimate("__sketch").cast("double"), 0).alias("players"),
+    est = ev.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("player_id", HLL_LG_K)).alias("__est"))
+    small = est.where(F.col("__est") < EXACT_BELOW).select(*keys)
+    exact = (
+        ev.join(small, keys, "left_semi")
+        .select(*keys, "player_id").distinct()
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact"))
     )
+    out = est.join(exact, keys, "left")
+    return out.select(*keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("players"))
 
 
 def build_approx_goal_minute_quantiles(events: DataFrame, matches: DataFrame) -> DataFrame:
