@@ -134,3 +134,21 @@ def test_standings_consistency_has_no_row_law_breaks(spark, tiny):
 
     broken = warehouse.standings_consistency_check(spark, tiny)
     assert broken.where(F.col("law").isin("played", "points", "difference")).count() == 0
+
+
+def test_identity_links_prefer_team_and_season(spark):
+    d1 = dt.datetime(2024, 1, 1)
+    registry = _player(spark, [(100, "Ana Silva", d1), (200, "Ana Silva", d1), (300, "Bia", d1)])
+    rows = [
+        # Made-up events: 100 plays for team 5; unusable ids should link by name.
+        (1, 1, 5, "T", "100", "Ana Silva", None, None, 1, None, 1, "Card", "Yellow Card", None, "s", d1),
+        (2, 1, 5, "T", None, "ana silva ", None, None, 2, None, 2, "Card", "Yellow Card", None, "s", d1),
+        (3, 1, 9, "T", "x7", "Ana Silva", None, None, 3, None, 3, "Card", "Yellow Card", None, "s", d1),
+        (4, 1, 9, "T", "999", "Bia", None, None, 4, None, 4, "Card", "Yellow Card", None, "s", d1),
+    ]
+    events = spark.createDataFrame(rows, EVENT_COLS)
+    matches = spark.createDataFrame([(1, 2020)], "match_id long, match_season_year int")
+    from varzea.plans.silver import build_identity_links
+
+    got = {r.event_sk: (r.resolved_player_id, r.candidates) for r in build_identity_links(events, matches, registry).collect()}
+    assert got == {2: ("100", 1), 3: (None, 2), 4: ("300", 1)}
