@@ -22,10 +22,19 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(feeds_dir, name))
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Kick-off days, load days and date casts are defined in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 class Feeds:
-    """Lazy access to every feed of one folder: ``Feeds(spark, d).partidas``."""
+    """Lazy access to every feed of one folder: ``Feeds(spark, d).partidas``.
+
+    Sets the session time zone to UTC, in which the warehouse's days are defined.
+    """
 
     def __init__(self, spark: SparkSession, feeds_dir: str):
+        use_utc(spark)
         self.spark = spark
         self.dir = feeds_dir
 
