@@ -21,7 +21,8 @@ from varzea.llm.char_tagger import PAD, CharTagger, symbols
 from varzea.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-WINDOW, STEP, MARGIN = 48, 24, 12
+#: Characters of a window, of those that may hold its digits, and before its first digit.
+WINDOW, STEP, MARGIN = 48, 24, 16
 #: Documents with digits or at-signs that the tagger learns from at most.
 FIT_DOCUMENTS = 1500
 
@@ -74,12 +75,9 @@ def pattern_spans(text: str) -> list[Span]:
 def windows(text: str) -> list[int]:
     """Where overlapping windows start that cover every digit and at-sign with a margin."""
     starts: list[int] = []
-    covered = -1
     for seed in _SEED.finditer(text):
-        while seed.start() >= covered:
-            start = max(seed.start() - MARGIN, 0) if not starts or seed.start() >= covered + STEP else starts[-1] + STEP
-            starts.append(start)
-            covered = start + WINDOW - MARGIN
+        if not starts or seed.start() >= starts[-1] + STEP:
+            starts.append(max(seed.start() - MARGIN, 0))
     return starts
 
 
