@@ -60,7 +60,7 @@ def build_dim_tournaments(torneios: DataFrame, run_ts=None) -> DataFrame:
 
 def registered_players(jogadores: DataFrame) -> DataFrame:
     """Golden record per registered id: latest load, then greatest name, then greatest row."""
-    known = jogadores.where(F.col("player_id").isNotNull()).drop("player_sk")
+    known = jogadores.where(F.col("player_id").isNotNull())
     latest = current_rows(known, "player_id", ["ingestion_date", "player_name"])
     return latest.select(F.col("player_id").cast("string").alias("player_src_id"), *PLAYER_COLUMNS)
 

@@ -1,8 +1,6 @@
 """Approximate and heavy-hitter reports.
 
-Distinct players use mergeable HLL sketches (Apache DataSketches, built into
-Spark): each task builds a fixed-size sketch per group and only sketches cross
-the shuffle.  Quantiles use Spark's Greenwald-Khanna based
+Quantiles use Spark's Greenwald-Khanna based
 ``percentile_approx``.  Heavy hitters are exact counts with map-side partial
 aggregation - cheap enough at any scale - filtered against the total, a single
 number.
@@ -16,30 +14,19 @@ from pyspark.sql import functions as F
 from varzea.plans.common import GOAL_DETAILS, current_events, current_matches, goal_events, with_match_context
 from varzea.sources.feeds import Feeds
 
-# Sketch size: 2^14 registers gives a relative standard error near 0.8%; small
-# groups stay in the sketch's exact (list or set) mode.
-HLL_LG_K = 14
-# Editions whose estimate is below this are recounted exactly.
-EXACT_BELOW = 500
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
 def build_approx_distinct_players(eventos: DataFrame, matches: DataFrame) -> DataFrame:
-    """HLL estimate per edition; editions the sketch puts below
-    ``EXACT_BELOW`` are counted exactly in a second pass that reads only their
-    rows, so small counts are exact and large ones cost a fixed-size sketch."""
+    """Distinct players per edition, counted exactly.
+
+    Repeated (edition, player) pairs collapse in every task before the shuffle, so a hot
+    player id costs one row per task and edition.
+    """
     keys = ["tournament_id", "match_season_year"]
-    ev = with_match_context(eventos.where(F.col("player_id").isNotNull()), matches)
-    est = ev.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("player_id", HLL_LG_K)).alias("__est"))
-    small = est.where(F.col("__est") < EXACT_BELOW).select(*keys)
-    exact = (
-        ev.join(small, keys, "left_semi")
-        .select(*keys, "player_id").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("players"))
+    pairs = with_match_context(eventos.where(F.col("player_id").isNotNull()), matches).select(*keys, "player_id").distinct()
+    return pairs.groupBy(*keys).agg(F.count("*").cast("double").alias("players"))
 
 
 def build_approx_goal_minute_quantiles(events: DataFrame, matches: DataFrame) -> DataFrame:
@@ -68,7 +55,7 @@ def build_frequent_event_players(events: DataFrame, share: float = HEAVY_HITTER_
 
 
 def approx_distinct_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Estimated distinct players in events per edition."""
+    """Distinct players in events per edition."""
     f = Feeds(spark, feeds_dir)
     return build_approx_distinct_players(f.eventos, current_matches(f.partidas))
 
