@@ -135,7 +135,7 @@ def likeness(left: Pieces, right: Pieces) -> np.ndarray:
         recovered, emptied = tables.peel()
         differing[open_[emptied]] = recovered[emptied]
         open_ = open_[~emptied]
-        cells *= 2
+        cells *= 4
     return np.where(sizes > 0, 1 - differing / np.maximum(sizes, 1), 1.0)
 
 
