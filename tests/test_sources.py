@@ -5,9 +5,11 @@ from __future__ import annotations
 import codecs
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
+from varzea.operators.upsert import MergeRejected, unique_key_check
 from varzea.sources import raw
 from varzea.sources.cluster import cluster_rewrite
 from varzea.sources.feeds import Feeds
@@ -41,6 +43,7 @@ def test_bronze_append_skips_loaded_files(spark, tmp_path):
     second = raw.bronze_append(store, "b", raw.read_raw(spark, str(folder), "json", raw.RAW_PLAYER_COLUMNS), "2024-01-03")
     third = raw.bronze_append(store, "b", raw.read_raw(spark, str(folder), "json", raw.RAW_PLAYER_COLUMNS), "2024-01-04")
     assert first.count() == 1 and second.count() == 2 and third.count() == 2
+    assert store.last_written("b").count() == 1  # the second load added its own row alone
     row = second.where(F.col("bronze_source_file") == "players_20240101.json").first()
     assert row["id"] == " 7" and row["height"] == "180 cm"
 
@@ -65,3 +68,33 @@ def test_cluster_rewrite_keeps_rows_and_narrows_files(spark, tiny, tmp_path):
         (F.max("match_season_year") - F.min("match_season_year")).alias("span")).collect()
     assert len(per_file) >= 2
     assert min(r.span for r in per_file) < 12
+
+
+def _files(folder) -> dict:
+    return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*.parquet")}
+
+
+def test_small_writes_leave_stored_files_alone(spark, tmp_path):
+    store, folder = TableStore(spark, str(tmp_path)), tmp_path / "t"
+
+    def rows(text: str):
+        return spark.createDataFrame([(None if k == "-" else int(k), v) for k, v in text.split()], "k int, v string")
+
+    def stored() -> str:
+        return " ".join(sorted(f"{'-' if r.k is None else r.k}{r.v}" for r in store.read("t").collect()))
+
+    store.write(rows("1a 2a 3a -a"), "t")
+    before = _files(folder)
+    store.upsert(rows("2b 4b"), "t", "k")
+    store.upsert(rows("2c -c"), "t", "k")
+    assert stored() == "-c 1a 2c 3a 4b"
+    assert before.items() <= _files(folder).items()
+    with pytest.raises(MergeRejected):
+        store.upsert(rows("1d 1e"), "t", "k", check=unique_key_check("k"))
+    assert stored() == "-c 1a 2c 3a 4b"
+    assert store.history("t").count() == 8
+    store.compact("t")
+    assert stored() == "-c 1a 2c 3a 4b" and store.history("t").count() == 5
+    store.upsert(rows("3f"), "t", "k")
+    store.append(rows("3g"), "t")
+    assert stored() == "-c 1a 2c 3f 3g 4b"

@@ -108,18 +108,19 @@ def load_event_fact_incremental(store: TableStore, eventos: DataFrame, match_fac
     The mark is fetched as one value and applied as a literal filter, which
     Parquet scans can push down.  Late rows at or before the mark, and rows
     with no load time, wait for a full refresh.  With no stored fact, this is a
-    full refresh.  A run without new rows writes nothing.
+    full refresh.  Only the batch is written; a run without new rows writes nothing.
     """
-    target = store.read_or_none(EVENT_FACT)
-    if target is None:
+    if not store.exists(EVENT_FACT):
         return refresh_event_fact(store, eventos, match_fact, run_ts)
-    mark = high_water_mark(target, "silver_ingestion_date")
-    fresh = current_events(eventos.where(after_watermark("ingestion_date", mark)))
-    batch = build_event_fact(fresh, match_fact, run_ts)
-    if batch.isEmpty():
+    # A replaced row was never loaded later than what replaced it, so the mark needs no merge.
+    mark = high_water_mark(store.history(EVENT_FACT), "silver_ingestion_date")
+    arrived = eventos.where(after_watermark("ingestion_date", mark))
+    target = store.read(EVENT_FACT)
+    if arrived.isEmpty():
         return target
+    batch = build_event_fact(current_events(arrived), match_fact, run_ts)
     batch = guard_batch(batch, "event_sk", target, on_schema_change="fail")
-    return store.write(merge_by_key(target, batch, "event_sk"), EVENT_FACT, check=unique_key_check("event_sk"))
+    return store.upsert(batch, EVENT_FACT, "event_sk", check=unique_key_check("event_sk"))
 
 
 # ---- jobs over a feed folder -------------------------------------------------

@@ -1,26 +1,41 @@
 """Versioned Parquet tables for the gold layer.
 
-Spark cannot overwrite a Parquet folder it is reading, and plain Parquet has
-no atomic replace.  Each write therefore goes to a new version folder
-``<root>/<table>/version-<n>``.  After Spark's job commit, an optional check
-runs on the *written* files (a cheap columnar scan, instead of recomputing
-the plan), and only then is a ``_COMMITTED`` marker created; readers take the
-newest version that has it.  A failed, rejected or interrupted write leaves
-the previous version readable.  One writer per table is assumed, as in
-a scheduled run.  Where a catalog with row-level operations is available,
-``DataFrame.mergeInto`` can take the place of the rewrite in :mod:`upsert`.
+Plain Parquet has no atomic replace, so every write goes to a new folder:
+
+* ``version-<n>`` holds a whole table,
+* ``version-<n>-append`` holds rows added to the table before it,
+* ``version-<n>-upsert-<key>`` holds rows that replace those with the same key.
+
+A small batch therefore costs a small write, and readers put the parts together.
+:meth:`TableStore.compact` folds them into a new whole table once reading them
+gets slow.  After Spark's job commit, an optional check runs on the *written*
+files (a cheap columnar scan, instead of recomputing the plan), and only then is
+a ``_COMMITTED`` marker created; folders without one are ignored.  A failed,
+rejected or interrupted write leaves the table as it was.  One writer per table
+is assumed, as in a scheduled run.  Older versions are left to the storage's own
+retention rules.
 """
 
 from __future__ import annotations
 
 import re
-
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varzea.operators.relational import null_safe_join
 
 COMMIT_MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^version-(\d{6})$")
+_VERSION = re.compile(r"^version-(\d{6})(-append|-upsert-(\w+))?$")
+
+
+class _Part(NamedTuple):
+    number: int
+    path: str
+    added: bool
+    key: str | None
 
 
 class TableStore:
@@ -33,55 +48,106 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[int]:
+    def _folders(self, name: str) -> list[_Part]:
         table = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(table):
             return []
-        found = []
-        for status in self._fs.listStatus(table):
-            m = _VERSION.match(status.getPath().getName())
-            if m and self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        names = [status.getPath().getName() for status in self._fs.listStatus(table)]
+        return sorted(
+            _Part(int(m[1]), f"{self.root}/{name}/{m[0]}", bool(m[2]), m[3]) for m in map(_VERSION.match, names) if m
+        )
+
+    def _parts(self, name: str) -> list[_Part]:
+        """The newest whole table and what was added to it since."""
+        parts = [p for p in self._folders(name) if self._fs.exists(self._Path(p.path, COMMIT_MARKER))]
+        whole = max((i for i, p in enumerate(parts) if not p.added), default=0)
+        return parts[whole:]
+
+    def _existing_parts(self, name: str) -> list[_Part]:
+        parts = self._parts(name)
+        if not parts:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        return parts
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
-
-    def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.root}/{name}/version-{versions[-1]:06d}" if versions else None
+        return bool(self._parts(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        """The table as it is now.
+
+        Keys of upserted rows are few against the table, so adaptive execution can
+        broadcast them once measured, and the whole table is then read without a shuffle.
+        """
+        whole, *added = self._existing_parts(name)
+        if not added or added[0].key is None:
+            return self.history(name)
+        key = added[0].key
+        table = self.spark.read.parquet(whole.path)
+        number = F.regexp_extract("_metadata.file_path", r".*/version-(\d{6})", 1)
+        upserted = self.spark.read.schema(table.schema).parquet(*[p.path for p in added]).select("*", number.alias("__version"))
+        newest = upserted.groupBy(key).agg(F.max("__version").alias("__version"))
+        latest = null_safe_join(upserted, newest, [key, "__version"], "left_semi").drop("__version")
+        return null_safe_join(table, newest, [key], "left_anti").unionByName(latest)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
+    def history(self, name: str) -> DataFrame:
+        """All rows written since the newest whole table, replaced ones included."""
+        parts = self._existing_parts(name)
+        schema = self.spark.read.parquet(parts[0].path).schema
+        return self.spark.read.schema(schema).parquet(*[p.path for p in parts])
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows of the newest write alone."""
+        return self.spark.read.parquet(self._existing_parts(name)[-1].path)
+
     def write(self, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back.
+        """Write ``df`` as the whole table ``name`` and return it read back.
 
-        ``check`` receives the written version and raises to reject it; a
+        ``check`` receives the written rows and raises to reject them; a
         rejected version is removed (it was made by this call) and never
         becomes visible.  Reading back cuts the lineage, so later steps start
         from the stored files instead of recomputing the plan.
         """
-        table = self._Path(f"{self.root}/{name}")
-        nxt = 1
-        if self._fs.exists(table):
-            names = [s.getPath().getName() for s in self._fs.listStatus(table)]
-            taken = [int(m.group(1)) for m in map(_VERSION.match, names) if m]
-            nxt = max(taken, default=0) + 1
-        path = f"{self.root}/{name}/version-{nxt:06d}"
+        return self._commit(df, name, "", check)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to a table, which is created when missing; stored files stay as they are."""
+        return self._add(df, name, "-append", None)
+
+    def upsert(self, df: DataFrame, name: str, key: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace all rows that share a ``key`` with ``df`` by those of ``df``, and add new keys.
+
+        Writes ``df`` alone.  ``check`` sees only these rows.  NULL counts as a key.
+        """
+        return self._add(df, name, f"-upsert-{key}", check)
+
+    def compact(self, name: str) -> DataFrame:
+        """Fold all additions into a new whole table; no row changes.
+
+        The history starts anew, so restart a stopped stream before compacting its state.
+        """
+        return self.write(self.read(name), name) if len(self._existing_parts(name)) > 1 else self.read(name)
+
+    def _add(self, df: DataFrame, name: str, kind: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
+        parts = self._parts(name)
+        if not parts:
+            return self.write(df, name, check)
+        if len(parts) > 1 and not parts[-1].path.endswith(kind):
+            self.compact(name)
+        columns = self.spark.read.parquet(parts[0].path).columns
+        return self._commit(df.select(*columns), name, kind, check)
+
+    def _commit(self, df: DataFrame, name: str, kind: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
+        number = max((p.number for p in self._folders(name)), default=0) + 1
+        path = f"{self.root}/{name}/version-{number:06d}{kind}"
         df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
         if check is not None:
             try:
-                check(written)
+                check(self.spark.read.parquet(path))
             except Exception:
                 self._fs.delete(self._Path(path), True)
                 raise
         self._fs.create(self._Path(path, COMMIT_MARKER)).close()
-        return written
+        return self.read(name)
