@@ -25,8 +25,9 @@ PREFIXES = (4, 5, 6)
 FIT_TOXIC, FIT_UNLABELLED = 3000, 6000
 STEPS, RATE, DECAY = 1000, 0.3, 1e-5
 #: A feature takes part if at least this share of the texts that have it is expected to be
-#: toxic, and toxic texts have it more often than others by so many standard errors.
-TOXIC_SHARE, SIGNIFICANCE = 0.5, 8.0
+#: toxic, and toxic texts have it more often than others by so many standard errors, which
+#: chance reaches for less than one of all features.
+TOXIC_SHARE, SIGNIFICANCE = 0.5, 5.0
 
 
 class Model(NamedTuple):
