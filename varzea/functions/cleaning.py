@@ -48,6 +48,11 @@ def finished_flag(status: Column) -> Column:
     return F.coalesce(F.trim(status) == F.lit(FINISHED_STATUS), F.lit(False))
 
 
+def national_flag(country: Column) -> Column:
+    """True for clubs from Brazil, False for all others and where the country is unknown."""
+    return F.coalesce(F.trim(country) == F.lit("Brazil"), F.lit(False))
+
+
 def normalized_type(c: Column) -> Column:
     """Event type compared trimmed and case-blind."""
     return F.lower(F.trim(c))

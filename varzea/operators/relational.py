@@ -41,6 +41,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in keys])
 
 
+def spread_lookup(df: DataFrame, lookup: DataFrame, key: str, spread_by: str, groups: int = 16) -> DataFrame:
+    """Left join to a lookup with one row per ``key``, for keys that are very unevenly used.
+
+    The rows of a key, or those without one, are dealt into ``groups`` by a hash of
+    ``spread_by``, and the lookup is repeated for each group, so that no task gets
+    them all.
+    """
+    dealt = df.withColumn("__group", F.pmod(F.xxhash64(spread_by), F.lit(groups)).cast("int"))
+    repeated = lookup.withColumn("__group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return dealt.join(repeated, [key, "__group"], "left").drop("__group")
+
+
 def competition_rank(
     df: DataFrame,
     partition: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from varzea.functions.cleaning import is_plain_digits
 from varzea.functions.outcomes import both_scored
-from varzea.operators.relational import competition_rank, greatest_per_key
+from varzea.operators.relational import competition_rank, greatest_per_key, spread_lookup
 from varzea.operators.sides import match_sides
 from varzea.plans.common import (
     GOAL_DETAILS,
@@ -211,12 +211,9 @@ def build_event_star_join(events: DataFrame, matches: DataFrame, jogadores: Data
         "event_sk", "match_src_id", "team_id", "player_id", "assist_player_id", "minute", "match_minute_abs",
         "event_type", "event_detail",
     )
-    out = (
-        ev.join(ctx, "match_src_id", "left")
-        .join(teams, "team_id", "left")
-        .join(scorer, "player_id", "left")
-        .join(assist, "assist_player_id", "left")
-    )
+    out = ev.join(ctx, "match_src_id", "left").join(teams, "team_id", "left")
+    out = spread_lookup(out, scorer, "player_id", "event_sk")  # one id can hold a tenth of the events
+    out = spread_lookup(out, assist, "assist_player_id", "event_sk")  # most events have no assist
     return out.select(
         "event_sk", "match_src_id", "match_date", "match_season_year", "team_name", "player_name", "assist_name",
         "minute", "match_minute_abs", "event_type", "event_detail",
