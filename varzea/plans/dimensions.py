@@ -9,7 +9,7 @@ members for ids that events mention but the registry lacks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varzea.functions.cleaning import is_plain_digits
@@ -106,6 +106,28 @@ def build_dim_players(jogadores: DataFrame, eventos: DataFrame, run_ts=None) ->
     )
 
 
+def build_player_history(jogadores: DataFrame, run_ts=None) -> DataFrame:
+    """One row per version of a registered player with the time it was valid.
+
+    A load that changes no attribute adds no version.  ``valid_to`` is the start of the
+    next version and NULL for the current one.
+    """
+    loads = current_rows(jogadores.where(F.col("player_id").isNotNull()), ["player_id", "ingestion_date"], "player_name")
+    in_time = Window.partitionBy("player_id").orderBy(F.asc_nulls_first("ingestion_date"))
+    attributes = F.struct(*PLAYER_COLUMNS)
+    versions = loads.withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(in_time))).where("changed")
+    valid_to = F.lead("ingestion_date").over(in_time)
+    return versions.select(
+        surrogate_key("player_id").alias("player_sk"),
+        F.col("player_id").cast("string").alias("player_src_id"),
+        *PLAYER_COLUMNS,
+        F.col("ingestion_date").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        run_stamp(run_ts).alias("gold_ingestion_date"),
+    )
+
+
 # ---- jobs over a feed folder -------------------------------------------------
 
 
@@ -132,3 +154,9 @@ def dim_players_build(spark: SparkSession, feeds_dir: str, run_ts=None, warehous
     f = Feeds(spark, feeds_dir)
     store = warehouse_store(spark, warehouse)
     return store.write(build_dim_players(f.jogadores, f.eventos, run_ts), "dim_jogadores")
+
+
+def player_history_build(spark: SparkSession, feeds_dir: str, run_ts=None, warehouse: str | None = None) -> DataFrame:
+    """Overwrite ``dim_jogadores_historico``: how each player was registered at any moment."""
+    store = warehouse_store(spark, warehouse)
+    return store.write(build_player_history(Feeds(spark, feeds_dir).jogadores, run_ts), "dim_jogadores_historico")

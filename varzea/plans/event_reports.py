@@ -185,6 +185,45 @@ def build_event_score_mismatch(events: DataFrame, matches: DataFrame) -> DataFra
     )
 
 
+def build_time_in_lead(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Minutes ahead, level and behind per edition and team, over ninety minutes a match.
+
+    Goals count from the end of their minute, those in stoppage time from the minute it
+    extends.  Goals without a minute or of a third team change nothing.  Goals are netted
+    per minute first, so a match has at most 91 rows in the window.
+    """
+    pitch = ["match_id", *EDITION, "home_team_id", "away_team_id"]
+    played = played_matches(matches).where(F.col("home_team_id") != F.col("away_team_id")).select(*pitch)
+    goals = goal_events(events, GOAL_DETAILS).where(F.col("minute").isNotNull()).select(
+        F.col("match_src_id").alias("match_id"), "team_id",
+        F.greatest(F.lit(0), F.least(F.lit(90), F.col("minute"))).alias("minute"),
+    )
+    lead = F.when(F.col("team_id") == F.col("home_team_id"), 1).when(F.col("team_id") == F.col("away_team_id"), -1)
+    changes = played.join(goals, "match_id", "left").groupBy(*pitch, "minute").agg(
+        F.coalesce(F.sum(lead), F.lit(0)).alias("change")
+    )
+    in_order = Window.partitionBy("match_id").orderBy("minute")
+    periods = changes.select(
+        *pitch,
+        F.sum("change").over(in_order).alias("lead"),
+        (F.lead("minute", 1, 90).over(in_order) - F.col("minute")).alias("minutes"),
+    )
+    per_match = periods.groupBy(*pitch).agg(
+        F.coalesce(F.sum(F.when(F.col("lead") > 0, F.col("minutes"))), F.lit(0)).alias("home"),
+        F.coalesce(F.sum(F.when(F.col("lead") < 0, F.col("minutes"))), F.lit(0)).alias("away"),
+    )
+    sides = per_match.select(*EDITION, F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home").alias("ahead"), F.col("away").alias("behind")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("away").alias("ahead"), F.col("home").alias("behind")),
+    )))
+    return sides.groupBy(*EDITION, "team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("ahead").alias("minutes_ahead"),
+        F.sum(90 - F.col("ahead") - F.col("behind")).alias("minutes_level"),
+        F.sum("behind").alias("minutes_behind"),
+    )
+
+
 def build_player_team_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
     ev = with_match_context(
         events.where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull()),
@@ -358,6 +397,11 @@ def event_score_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return build_event_score_mismatch(*_current(spark, feeds_dir))
 
 
+def time_in_lead(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Minutes each team spent ahead, level and behind per edition."""
+    return build_time_in_lead(*_current(spark, feeds_dir))
+
+
 def player_team_spells(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Teams each player appeared for per season, with first and last kick-off."""
     return build_player_team_spells(*_current(spark, feeds_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varzea.functions.outcomes import both_scored, result_letter
@@ -70,6 +70,61 @@ def build_standings_as_of(matches: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return ranked_table(matches.where(F.col("match_date") <= F.lit(as_of).cast("timestamp")))
 
 
+def build_title_race(matches: DataFrame) -> DataFrame:
+    """Table of finished matches with what is left to play, and who can still win the title.
+
+    A match that is neither finished nor cancelled is left to play.  One aggregate gives the
+    whole table; the windows after it rank the teams of an edition.
+    """
+    status = F.coalesce(F.trim("match_status"), F.lit(""))
+    relevant = matches.where(status != "Match Cancelled").withColumn("finished", status == "Match Finished")
+    finished = F.col("finished")
+
+    def finished_sum(column: str) -> Column:
+        return F.sum(F.when(finished, F.col(column))).cast("bigint")
+
+    table = _sides(relevant, keep=(*EDITION, "finished")).groupBy(*EDITION, "team_id").agg(
+        F.count(F.when(finished, 1)).alias("played"),
+        F.count(F.when(finished & (F.col("points") == 3), 1)).alias("wins"),
+        F.count(F.when(finished & (F.col("points") == 1), 1)).alias("draws"),
+        F.count(F.when(finished & (F.col("points") == 0), 1)).alias("losses"),
+        finished_sum("goals_for").alias("goals_for"),
+        finished_sum("goals_against").alias("goals_against"),
+        F.coalesce(finished_sum("points"), F.lit(0)).alias("points"),
+        F.count(F.when(~finished, 1)).alias("remaining"),
+    )
+    edition = Window.partitionBy(*EDITION)
+    # Matches without a known team are still left to play, so they are counted before those sides go.
+    table = (
+        table.withColumn("edition_remaining", F.sum("remaining").over(edition))
+        .where(F.col("team_id").isNotNull())
+        .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+        .withColumn("max_points", F.col("points") + 3 * F.col("remaining"))
+    )
+    merits = edition.orderBy(*[F.desc_nulls_last(c) for c in ("points", "wins", "goal_difference", "goals_for")])
+    by_team = edition.orderBy("team_id")
+    rivals_can_reach = F.greatest(
+        F.max("max_points").over(by_team.rowsBetween(Window.unboundedPreceding, -1)),
+        F.max("max_points").over(by_team.rowsBetween(1, Window.unboundedFollowing)),
+    )
+    ranked = table.select(
+        "*",
+        F.rank().over(merits).cast("int").alias("position"),
+        rivals_can_reach.alias("rivals_can_reach"),
+        F.max("points").over(edition).alias("most_points"),
+    )
+    title = (
+        F.when(F.col("edition_remaining") == 0, F.when(F.col("position") == 1, "won").otherwise("out"))
+        .when(F.col("rivals_can_reach").isNull() | (F.col("points") > F.col("rivals_can_reach")), "won")
+        .when(F.col("most_points") > F.col("max_points"), "out")
+        .otherwise("open")
+    )
+    return ranked.select(
+        *EDITION, "team_id", "played", "wins", "draws", "losses", "goals_for", "goals_against",
+        "goal_difference", "points", "position", "remaining", "max_points", title.alias("title"),
+    )
+
+
 def build_home_away_standings(matches: DataFrame) -> DataFrame:
     sides = _sides(matches)
     out = sides.groupBy(*EDITION, "team_id", "side").agg(
@@ -367,6 +422,11 @@ def standings_as_of_date(spark: SparkSession, feeds_dir: str, as_of=DEFAULT_AS_O
     return build_standings_as_of(_matches(spark, feeds_dir), as_of)
 
 
+def title_race(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """League tables of finished matches with the points still reachable and the state of the title."""
+    return build_title_race(_matches(spark, feeds_dir))
+
+
 def points_progression(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Running points and goal difference per team, match by match."""
     return build_points_progression(_matches(spark, feeds_dir))

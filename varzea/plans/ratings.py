@@ -1,4 +1,4 @@
-"""Team strength: Colley ratings and a match-outcome model.
+"""Team strength: Colley and Elo ratings and a match-outcome model.
 
 Colley ratings need a linear solve per tournament edition.  The match rows are
 first reduced in Spark to per-pair and per-team counts; only that reduced
@@ -12,9 +12,11 @@ on features known before kick-off: each team's record in earlier seasons.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -72,6 +74,52 @@ def build_colley_ratings(matches: DataFrame) -> DataFrame:
     return pairs.groupBy(*EDITION).applyInPandas(_solve_colley, COLLEY_SCHEMA)
 
 
+# ---- Elo ratings per edition ---------------------------------------------------
+
+ELO_SCHEMA = "tournament_id long, match_season_year int, team_id long, rating double, matches long"
+ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
+
+
+def _elo_rows(edition: tuple, teams: dict[int, list]) -> pa.RecordBatch:
+    rows = [(*edition, team, rating, matches) for team, (rating, matches) in teams.items()]
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.int64())
+    names = ("tournament_id", "match_season_year", "team_id", "rating", "matches")
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+
+def _replay_editions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay matches that arrive sorted by edition and kick-off; only one edition's ratings are held."""
+    current, teams = None, {}
+    for batch in batches:
+        for tournament, season, home, away, result in zip(*(c.to_pylist() for c in batch.columns)):
+            if (tournament, season) != current:
+                if teams:
+                    yield _elo_rows(current, teams)
+                current, teams = (tournament, season), {}
+            h, a = (teams.setdefault(team, [ELO_START, 0]) for team in (home, away))
+            gain = ELO_STEP * (result - 1 / (1 + 10 ** ((a[0] - h[0]) / ELO_SCALE)))
+            h[0], a[0] = h[0] + gain, a[0] - gain
+            h[1], a[1] = h[1] + 1, a[1] + 1
+    if teams:
+        yield _elo_rows(current, teams)
+
+
+def build_edition_elo_ratings(matches: DataFrame) -> DataFrame:
+    """Elo rating of each team after its last match of an edition, all starting level.
+
+    Editions are replayed side by side.  Their matches stream through in kick-off order,
+    sorted by Spark, so memory holds a rating per team and never an edition's matches.
+    """
+    home, away = F.col("home_team_goals"), F.col("away_team_goals")
+    replayed = played_matches(matches).where(F.col("match_date").isNotNull() & (F.col("home_team_id") != F.col("away_team_id")))
+    return (
+        replayed.repartition(*EDITION)
+        .sortWithinPartitions(*EDITION, "match_date", "match_id")
+        .select(*EDITION, "home_team_id", "away_team_id", ((F.signum(home - away) + 1) / 2).alias("result"))
+        .mapInArrow(_replay_editions, ELO_SCHEMA)
+    )
+
+
 # ---- match outcome model ------------------------------------------------------
 
 TRAIN_SEASONS = (2011, 2021)
@@ -168,6 +216,11 @@ def colley_ratings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return build_colley_ratings(current_matches(Feeds(spark, feeds_dir).partidas))
 
 
+def edition_elo_ratings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Elo rating of every team within each edition."""
+    return build_edition_elo_ratings(current_matches(Feeds(spark, feeds_dir).partidas))
+
+
 def match_outcome_model(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
     """Train on 2011-2021, predict H/D/A probabilities for 2022-2023; the model is saved."""
     store = warehouse_store(spark, warehouse)
