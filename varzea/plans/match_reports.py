@@ -164,34 +164,25 @@ def build_season_position_history(matches: DataFrame) -> DataFrame:
 
 
 def build_unbeaten_streaks(matches: DataFrame) -> DataFrame:
-    """Gaps and islands: a running count of losses (or non-wins) labels each
-    unbeaten (or winning) run; run lengths are then plain aggregates."""
+    """Longest and current runs: each match knows how many matches ago the last loss
+    (or the last match not won) was, so one window and one aggregate are enough."""
     sides = _sides(played_matches(matches)).where(F.col("team_id").isNotNull())
     keys = [*EDITION, "team_id"]
-    w = Window.partitionBy(*keys).orderBy(F.col("match_date").asc_nulls_first(), "match_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = sides.select(
-        *keys, "points",
-        F.sum(F.when(F.col("points") == 0, 1).otherwise(0)).over(w).alias("loss_seq"),
-        F.sum(F.when(F.col("points") != 3, 1).otherwise(0)).over(w).alias("nonwin_seq"),
-    )
-    unbeaten = marked.where(F.col("points") > 0).groupBy(*keys, "loss_seq").agg(F.count(F.lit(1)).alias("n"))
-    winning = marked.where(F.col("points") == 3).groupBy(*keys, "nonwin_seq").agg(F.count(F.lit(1)).alias("n"))
-    totals = marked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("played"), F.max("loss_seq").alias("__losses")
-    )
-    best_unbeaten = unbeaten.groupBy(*keys).agg(F.max("n").alias("longest_unbeaten"))
-    best_winning = winning.groupBy(*keys).agg(F.max("n").alias("longest_winning"))
-    current = unbeaten.join(totals.select(*keys, F.col("__losses").alias("loss_seq")), [*keys, "loss_seq"]).select(
-        *keys, F.col("n").alias("current_unbeaten")
+    in_order = Window.partitionBy(*keys).orderBy(F.col("match_date").asc_nulls_first(), "match_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = sides.select(*keys, "match_date", "match_id", "points", F.row_number().over(in_order).alias("n"))
+
+    def since_last(ended: Column) -> Column:
+        return F.col("n") - F.coalesce(F.max(F.when(ended, F.col("n"))).over(so_far), F.lit(0))
+
+    runs = numbered.select(
+        *keys, "n", since_last(F.col("points") == 0).alias("unbeaten"), since_last(F.col("points") != 3).alias("winning")
     )
-    out = totals.join(best_unbeaten, keys, "left").join(best_winning, keys, "left").join(current, keys, "left")
-    return out.select(
-        *keys, "played",
-        F.coalesce("longest_unbeaten", F.lit(0)).cast("int").alias("longest_unbeaten"),
-        F.coalesce("longest_winning", F.lit(0)).cast("int").alias("longest_winning"),
-        F.coalesce("current_unbeaten", F.lit(0)).cast("int").alias("current_unbeaten"),
+    return runs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("played"),
+        F.max("unbeaten").alias("longest_unbeaten"),
+        F.max("winning").alias("longest_winning"),
+        F.max_by("unbeaten", "n").alias("current_unbeaten"),
     )
 
 
