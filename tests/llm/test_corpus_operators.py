@@ -49,6 +49,14 @@ def test_links_hold_exactly_at_the_threshold():
     assert list(near_duplicates.linked_groups([universe, universe[:84]])) == [0, 1]
 
 
+def test_similarity_that_links_can_be_chosen(spark):
+    words = prose(6, 300).split()
+    changed = [f"new{i}" if i % 50 == 20 else w for i, w in enumerate(words)]  # 266 of 326 shingles are common: 81.6 %
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1}
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, 85).collect()} == {1, 2}
+
+
 def test_decontamination_matches_brute_force(spark, documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
     words = texts[1].split()

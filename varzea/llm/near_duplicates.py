@@ -13,7 +13,8 @@ bounded size, on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,20 +27,25 @@ from varzea.llm.graph import connected_components
 from varzea.llm.tables import materialized, read_table
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
-#: Bands and rows: a pair at 85 % similarity is missed about three times in a million,
-#: a pair at 20 % becomes a candidate once in ten thousand.
-BANDS, ROWS = 40, 8
+#: Similarity that links documents unless told otherwise, and the one that only close copies reach.
+MIN_PERCENT, CLOSE_PERCENT = 80, 85
+#: Rows of a band, and how often a pair exactly at the wanted similarity may share no band.
+ROWS, MISSED = 8, 3e-6
 RING = 1 << 20
 #: Shingles and documents of one block of a cluster; a tile compares two blocks.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 1500
 
 
+def bands_for(min_percent: float) -> int:
+    """How many bands find pairs of this similarity: 40 at 85 %, 70 at 80 %."""
+    agree = (min_percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
 @cache
-def _ranks() -> np.ndarray:
+def _ranks(size: int) -> np.ndarray:
     """Row i holds the ranks of the ring's place i under every shift."""
     ranks = np.random.default_rng(11).permutation(RING).astype(np.int32)
-    size = BANDS * ROWS
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: size - 1]]), size)
 
 
@@ -62,46 +68,49 @@ def shingle_sets(block: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield hashes[:0]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All coordinates of the circulant MinHash signature of a non-empty set."""
+def signature(shingles: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` coordinates of the circulant MinHash signature of a non-empty set."""
     places = (ta.mix(shingles) % np.uint64(RING)).astype(np.int64)
-    parts = [_ranks()[places[i : i + 2048]].min(axis=0) for i in range(0, len(places), 2048)]
+    parts = [_ranks(size)[places[i : i + 2048]].min(axis=0) for i in range(0, len(places), 2048)]
     return np.minimum.reduce(parts)
 
 
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of a signature."""
-    rows = coordinates.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)
+    rows = coordinates.reshape(-1, ROWS).astype(np.uint64) + np.uint64(1)
     keys = (rows * ta.powers(ROWS + 1)[1 : ROWS + 1]).sum(axis=1, dtype=np.uint64)
-    return ta.mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in ta.text_blocks(batches):
-        sizes, digests, bands = [], [], []
-        for shingles in shingle_sets(block):
-            sizes.append(len(shingles))
-            if len(shingles):
-                places = ta.powers(len(shingles) + 1)[1 : len(shingles) + 1]
-                pair = np.array([(shingles * places).sum(dtype=np.uint64), np.bitwise_xor.reduce(ta.mix(shingles))])
-                digests.append(pair.tobytes())
-                bands.append(band_keys(signature(shingles)))
-            else:
-                digests.append(None)
-                bands.append(np.zeros(0, np.int64))
-        ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                block.column("doc_id").cast(pa.int64()),
-                pa.array(sizes, pa.int64()),
-                pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands), pa.int64())),
-            ],
-            names=["doc_id", "n_shingles", "set_key", "bands"],
-        )
-
-
-def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+    return ta.mix(keys + np.arange(len(rows), dtype=np.uint64)).view(np.int64)
+
+
+def _sketcher(n_bands: int) -> Callable:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in ta.text_blocks(batches):
+            sizes, digests, bands = [], [], []
+            for shingles in shingle_sets(block):
+                sizes.append(len(shingles))
+                if len(shingles):
+                    places = ta.powers(len(shingles) + 1)[1 : len(shingles) + 1]
+                    pair = np.array([(shingles * places).sum(dtype=np.uint64), np.bitwise_xor.reduce(ta.mix(shingles))])
+                    digests.append(pair.tobytes())
+                    bands.append(band_keys(signature(shingles, n_bands * ROWS)))
+                else:
+                    digests.append(None)
+                    bands.append(np.zeros(0, np.int64))
+            ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    block.column("doc_id").cast(pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(digests, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands), pa.int64())),
+                ],
+                names=["doc_id", "n_shingles", "set_key", "bands"],
+            )
+
+    return sketch
+
+
+def linked_groups(sets: list[np.ndarray], min_percent: float = CLOSE_PERCENT) -> np.ndarray:
     """For each set the index of the first set it is linked to, directly or through others."""
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -119,7 +128,7 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         present[owner[low:high], column[low:high] - start] = 1
         common += present @ present.T
     either = sizes[:, None] + sizes[None, :] - common
-    linked = 100 * common >= MIN_PERCENT * either
+    linked = 100 * common >= min_percent * either
     np.fill_diagonal(linked, True)
     group = np.arange(count)
     while True:
@@ -130,34 +139,37 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         group = lowest
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each tile; a tile's rows arrive together."""
-    held: tuple | None = None
-    ids: list[int] = []
-    sets: list[np.ndarray] = []
+def _confirmer(min_percent: float) -> Callable:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of each tile; a tile's rows arrive together."""
+        held: tuple | None = None
+        ids: list[int] = []
+        sets: list[np.ndarray] = []
 
-    def links() -> pa.RecordBatch:
-        group = linked_groups(sets)
-        pairs = {(ids[i], ids[g]) for i, g in enumerate(group) if i != g}
-        return pa.RecordBatch.from_arrays(
-            [pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"]
-        )
+        def links() -> pa.RecordBatch:
+            group = linked_groups(sets, min_percent)
+            pairs = {(ids[i], ids[g]) for i, g in enumerate(group) if i != g}
+            return pa.RecordBatch.from_arrays(
+                [pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"]
+            )
+
+        for block in ta.text_blocks(batches):
+            keys = zip(*(block.column(c).to_pylist() for c in ("cluster", "low", "high")))
+            for key, doc_id, shingles in zip(keys, block.column("node").to_pylist(), shingle_sets(block)):
+                if key != held and ids:
+                    yield links()
+                    ids, sets = [], []
+                held = key
+                ids.append(doc_id)
+                sets.append(shingles)
+        if ids:
+            yield links()
 
-    for block in ta.text_blocks(batches):
-        keys = zip(*(block.column(c).to_pylist() for c in ("cluster", "low", "high")))
-        for key, doc_id, shingles in zip(keys, block.column("node").to_pylist(), shingle_sets(block)):
-            if key != held and ids:
-                yield links()
-                ids, sets = [], []
-            held = key
-            ids.append(doc_id)
-            sets.append(shingles)
-    if ids:
-        yield links()
+    return confirm
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group near-duplicate documents.
+def near_duplicates(documents: DataFrame, min_percent: float = MIN_PERCENT) -> DataFrame:
+    """Group documents that share at least ``min_percent`` of their distinct shingles.
 
     Takes ``doc_id`` and ``text``, ignores other columns, and returns for each row
     ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest id that links
@@ -169,7 +181,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     sketches = materialized(
         documents.select("doc_id", "text").mapInArrow(
-            _sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>"
+            _sketcher(bands_for(min_percent)), "doc_id long, n_shingles long, set_key binary, bands array<long>"
         ),
         "sketches",
     )
@@ -205,7 +217,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         texts.join(tiles, "node")
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high")
-        .mapInArrow(_confirm, "a long, b long")
+        .mapInArrow(_confirmer(min_percent), "a long, b long")
     )
     groups = connected_components(links)
 
@@ -221,5 +233,5 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups of all documents of a corpus folder."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """Groups of close copies among all documents of a corpus folder."""
+    return near_duplicates(read_table(spark, folder, "documents"), CLOSE_PERCENT)
