@@ -224,6 +224,19 @@ def test_licenses_need_the_exact_version():
     assert licenses.find_notice("A driving licence is needed here.") is None
 
 
+def test_licenses_in_wrapped_and_in_long_lines():
+    for name, text in licenses.TEMPLATES:
+        words = text.split()
+        wrapped = "\n".join(" * " + " ".join(words[i : i + 4]) for i in range(0, len(words), 4))
+        for page in (f"/*\n{wrapped}\n */\n{prose(1, 40)}", f"{prose(2, 5000)} {text}", f"{prose(3, 10)} {text} {prose(4, 700)}"):
+            (notice,) = licenses.find_notices(page)
+            assert notice.license == name and notice.share == 1
+            assert page[notice.start : notice.end].split()[0] == words[0]
+    two = licenses.find_notices("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.")
+    assert [n.license for n in two] == ["CC-BY-4.0", "CC-BY-SA-4.0"]
+    assert not licenses.find_notices(licenses.TEMPLATES[3][1].replace("GNU General", "GNU Lesser General"))
+
+
 def test_words_do_not_cross_texts():
     data, offsets = text_arrays.utf8(pa.array(["ab", "", None, "cd é", "f"]))
     words = text_arrays.find_words(data, offsets, text_arrays.UNSPACED)

@@ -1,8 +1,9 @@
 """License notices in documents by conditional compression.
 
-A block of text that repeats a license template compresses far better when the
-template is given to zstandard as a raw dictionary.  The template that saves most
-is a block's candidate, and the exact differences in wording confirm or reject it.
+Words that repeat a license template compress better when the template is given to
+zstandard as a raw dictionary.  Overlapping windows of words, which run across line
+breaks, are candidates for the templates that save bytes, and the exact differences in
+wording confirm or reject them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -47,71 +49,118 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 )
 
-#: A block is a line, or a sentence of it; only blocks with one of these words are compressed.
-_MARKS = re.compile(r"licen[cs]|permission|redistribut|copyright", re.I)
-_BLOCK = re.compile(r"[^\n]+")
+#: Compression level: the higher ones also find short repeats.
+LEVEL = 19
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: The share of a template's words that a block must hold in order, all numbers among them.
+#: The share of a template's words that a notice must hold in order, all numbers among them.
 MIN_WORDS = 0.85
+#: Words that make a wording another license's.
+OTHER_LICENSES = frozenset(("lesser", "library", "affero"))
+
+
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    #: Long words of which every notice has at least one, as it cannot lack them all.
+    marks: frozenset[str]
+    compressor: zstandard.ZstdCompressor
+
+
+class Notice(NamedTuple):
+    license: str
+    saved: int
+    share: float
+    start: int
+    end: int
+    n_words: int
 
 
 @cache
-def _compressors() -> tuple:
-    """A compressor for every template, and one without."""
-    plain = zstandard.ZstdCompressor(level=3)
-    given = [
-        zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        )
-        for _, text in TEMPLATES
-    ]
-    return plain, given
-
-
-def savings(block: str) -> list[int]:
-    """Bytes that each template saves when the block is compressed."""
-    plain, given = _compressors()
-    data = block.encode()
-    alone = len(plain.compress(data))
-    return [alone - len(compressor.compress(data)) for compressor in given]
-
-
-def differences(template: str, block: str) -> tuple[int, int, bool]:
-    """Words of the template that the block has in order, all its words, and whether its numbers agree."""
-    wanted, found = (_WORD.findall(text.lower()) for text in (template, block))
-    matches = SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks()
-    same = {i for a, _, size in matches for i in range(a, a + size)}
-    exact = all(i in same for i, word in enumerate(wanted) if any(c.isdigit() for c in word) or word in ("sa", "nc"))
-    return len(same), len(wanted), exact
-
-
-def find_notice(block: str) -> tuple[str, int, float] | None:
-    """The license whose wording a block repeats: name, bytes saved and share of the wording."""
-    saved = savings(block)
-    for rank in sorted(range(len(saved)), key=lambda i: (-saved[i], i)):
-        if saved[rank] <= 0:
-            return None
-        name, text = TEMPLATES[rank]
-        same, total, exact = differences(text, block)
-        if exact and same >= MIN_WORDS * total:
-            return name, saved[rank], same / total
-    return None
+def _templates() -> list[Template]:
+    out = []
+    for name, text in TEMPLATES:
+        words, marks = [w.lower() for w in _WORD.findall(text)], set()
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if len(words) - sum(w in marks for w in words) < MIN_WORDS * len(words):
+                break
+            marks.add(word)
+        given = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        out.append(Template(name, words, frozenset(marks), zstandard.ZstdCompressor(level=LEVEL, dict_data=given)))
+    return out
+
+
+@cache
+def _plain() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=LEVEL)
+
+
+def savings(template: Template, words: list[str]) -> int:
+    """Bytes that the template saves when the words are compressed."""
+    data = " ".join(words).encode("utf-8", "replace")
+    return len(_plain().compress(data)) - len(template.compressor.compress(data))
+
+
+def wording(template: Template, words: list[str]) -> tuple[int, int, int] | None:
+    """Where the words repeat the template, from the first word to the last, and how many of its words they have."""
+    pairs = SequenceMatcher(None, template.words, words, autojunk=False).get_matching_blocks()[:-1]
+    same = {i for at, _, size in pairs for i in range(at, at + size)}
+    if len(same) < MIN_WORDS * len(template.words):
+        return None
+    if any(i not in same and any(c.isdigit() for c in word) for i, word in enumerate(template.words)):
+        return None
+    start, end = pairs[0].b, pairs[-1].b + pairs[-1].size
+    return None if OTHER_LICENSES.intersection(words[start:end]) else (start, end, len(same))
+
+
+def find_notices(text: str) -> list[Notice]:
+    """The license notices of a text in order, also where they are wrapped or inside a longer line.
+
+    Each template is held against overlapping windows of twice its length.
+    """
+    lowered = text.lower()
+    templates = [t for t in _templates() if any(mark in lowered for mark in t.marks)]
+    if not templates:
+        return []
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = [text[start:end].lower() for start, end in places]
+    marks = frozenset().union(*(t.marks for t in templates))
+    marked = [i for i, word in enumerate(words) if word in marks]
+    found = []
+    for template in templates:
+        length = len(template.words)
+        size, step = 2 * length, length // 2
+        at = (i for i in marked if words[i] in template.marks)
+        for window in sorted({w for i in at for w in range(max(0, (i - size) // step + 1), i // step + 1)}):
+            part = words[window * step : window * step + size]
+            if (saved := savings(template, part)) > 0 and (match := wording(template, part)):
+                start, end, same = match
+                first, last = places[window * step + start], places[window * step + end - 1]
+                found.append(Notice(template.license, saved, same / length, first[0], last[1], same))
+    notices: list[Notice] = []
+    for notice in sorted(found, key=lambda n: (n.license, n.start, n.end)):
+        if notices and notices[-1].license == notice.license and notice.start < notices[-1].end:
+            notices[-1] = max(notices[-1], notice, key=lambda n: (n.n_words, n.saved))
+        else:
+            notices.append(notice)
+    return sorted(notices, key=lambda n: (n.start, n.end))
+
+
+def find_notice(text: str) -> tuple[str, int, float] | None:
+    """The notice of a text that saves most: name, bytes saved and share of the wording."""
+    best = max(find_notices(text), key=lambda n: n.saved, default=None)
+    return best and best[:3]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ("license", "start", "end", "saved", "share")
+    kind = pa.struct(
+        [("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saved", pa.int64()), ("share", pa.float64())]
+    )
     for block in ta.text_blocks(batches):
-        notices = []
-        for text in block.column("text").to_pylist():
-            found = []
-            if text and _MARKS.search(text):
-                for line in _BLOCK.finditer(text):
-                    if _MARKS.search(line[0]) and (notice := find_notice(line[0])):
-                        name, saved, share = notice
-                        found.append({"license": name, "start": line.start(), "end": line.end(), "saved": saved, "share": share})
-            notices.append(found)
-        kind = pa.struct(
-            [("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saved", pa.int64()), ("share", pa.float64())]
-        )
+        notices = [
+            [{name: getattr(notice, name) for name in names} for notice in find_notices(text or "")]
+            for text in block.column("text").to_pylist()
+        ]
         yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(notices, pa.list_(kind))], names=["doc_id", "notices"])
 
 
@@ -119,8 +168,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """Find license notices in each document.
 
     Takes ``doc_id`` and ``text`` and returns ``doc_id``, ``licenses`` (distinct names,
-    sorted), and ``notices`` with the name, the code points of the line, the bytes saved and
-    the share of the template's words found.  Null and empty texts have none.  Repeated
+    sorted), and ``notices`` with the name, the code points from its first word to its last, the bytes
+    saved and the share of the template's words found.  Null and empty texts have none.  Repeated
     rows stay; other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
