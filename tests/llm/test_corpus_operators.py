@@ -137,6 +137,23 @@ def test_main_text_without_surroundings():
     assert html_text.main_text("") == "" == html_text.main_text("<nav>x</nav>")
 
 
+def test_main_text_inside_forms_and_named_wrappers():
+    story = "<h1>Title</h1><p>First, longer paragraph. It goes on.</p><p>Second, longer paragraph. It ends.</p>"
+    wanted = "Title First, longer paragraph. It goes on. Second, longer paragraph. It ends."
+    menu, thanks = "<nav><a>Home</a></nav>", "<p>Nice, thanks. Very good, and long.</p>" * 9
+    for page in (
+        f"<form id='aspnetForm'>{menu}<div>{story}</div><div class='sidebar'>More</div></form>",
+        f"<div class='content-sidebar-wrap'><main>{story}</main><aside>More</aside></div>",
+        f"{menu}<form><div class='has-sidebar'><article>{story}</article><div id='comments'>{thanks}</div></div></form>",
+        f"<article>{story}</article><div class='related'><article>Other, shorter.</article></div>",
+        f"<div>{story}</div><div id='comments'>{thanks}</div>",
+        f"<main>{story}<div id='comments'><article class='comment'>{thanks}</article></div></main>",
+    ):
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == wanted
+    cards = "".join(f"<div class='post widget'><article><p>Story {i}, in short.</p></article></div>" for i in range(3))
+    assert html_text.main_text(cards) == "Story 0, in short. Story 1, in short. Story 2, in short."
+
+
 def test_personal_data_patterns_match_definition():
     text = "a@b@c.de x.y@z-1.co.uk. 1.2.3.4.5.6.7.8 999.1.1.1 4111 1111 1111 1111 +1 (344) 555-6605 +12 " + "1" * 40
     kinds = {

@@ -31,16 +31,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that never hold main text.
 EXCLUDED = frozenset(
-    "head script style title noscript template svg math iframe object canvas nav header footer aside form button "
-    "select textarea menu dialog label fieldset".split()
+    "head script style title noscript template svg math iframe object canvas nav header footer aside button "
+    "select textarea menu dialog label".split()
 )
-#: Words of class, id or role names that mark parts around the main text.
+#: Elements that hold no main text unless they wrap the body of the page.
+FORMS = frozenset(("form", "fieldset"))
+#: Words of class, id or role names that mark parts around the main text, unless they wrap the body of the page.
 EXCLUDED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
     "header masthead footer sidebar aside widget cookie cookies consent notice notices alert popup modal newsletter "
     "subscribe signup comment comments reply replies disqus respond related recommended share sharing social toolbar "
     "contentinfo complementary search login".split()
 )
+#: Names of readers' comments, which can be longer than the text they are about.
+DISCUSSION = frozenset("comment comments reply replies disqus respond".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr br".split()
@@ -64,16 +68,21 @@ SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "excluded")
+    __slots__ = ("tag", "path", "parent", "never", "doubtful", "discussion", "excluded", "body")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path}/{tag}" if parent else tag
-        words = re.split(r"[^a-z]+", names.lower()) if names else ()
+        words = EXCLUDED_NAMES.intersection(re.split(r"[^a-z]+", names.lower())) if names else ()
         landmark = tag == "header" and parent is not None and parent.within("article", "main")
-        self.excluded = bool(
-            parent and parent.excluded or (tag in EXCLUDED and not landmark) or (tag not in ("html", "body", "article", "main") and EXCLUDED_NAMES.intersection(words))
-        )
+        self.never = bool(parent and parent.never or (tag in EXCLUDED and not landmark))
+        self.doubtful = tag in FORMS or bool(words and tag not in ("html", "body", "article", "main"))
+        self.discussion = bool(words and DISCUSSION.intersection(names.lower().split()))
+        self.excluded = bool(self.never or self.doubtful or parent and parent.excluded)
+        #: The outermost article or main element around this one.
+        self.body = parent.body if parent else None
+        if self.body is None and tag in ("article", "main") and not words and not self.never:
+            self.body = self
 
     def within(self, *tags: str) -> bool:
         return self.tag in tags or (self.parent is not None and self.parent.within(*tags))
@@ -86,14 +95,43 @@ class _Node:
         self.element, self.block, self.text = element, block, text
 
 
+def _free_wrappers(elements: list[_Element], nodes: list[_Node]) -> None:
+    """Take back the exclusion of forms and named elements that wrap the body of the page.
+
+    The body is the text of article and main elements, or all text of a page without them.
+    An element wraps it if it holds more than half of it, or some of it where none stands
+    outside such elements.
+    """
+    bodies = any(n.element.body for n in nodes)
+    outside, total = False, 0
+    held: dict[_Element, int] = {}
+    for node in nodes:
+        size = len(node.text.strip())
+        element = node.element.body.parent if node.element.body else None if bodies else node.element
+        if not size or element is None:
+            continue
+        total += size
+        outside |= bodies and not element.excluded
+        while element is not None and not node.element.never:
+            if element.doubtful:
+                held[element] = held.get(element, 0) + size
+            element = element.parent
+    for element, size in held.items():
+        if 2 * size > total or (bodies and not outside):
+            element.doubtful = not bodies and element.discussion
+    for element in elements:
+        element.excluded = element.never or element.doubtful or (element.parent is not None and element.parent.excluded)
+
+
 def text_nodes(html: str) -> list[_Node]:
     """Visible text of a page with its element and block, also where tags are left open."""
     top = _Element("#", "", None)
     stack, nodes, block, at = [top], [], 0, 0
+    elements = [top]
     while at < len(html):
         found = _TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text and not stack[-1].excluded:
+        if text:
             nodes.append(_Node(stack[-1], block, unescape(text)))
         if not found:
             break
@@ -121,12 +159,15 @@ def text_nodes(html: str) -> list[_Node]:
             continue
         names = " ".join("".join(m) for m in _NAMES.findall(found["rest"]))
         element = _Element(tag, names, stack[-1])
+        elements.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
             stack.append(element)
-    return nodes
+    if any(e.doubtful for e in elements):
+        _free_wrappers(elements, nodes)
+    return [n for n in nodes if not n.element.excluded]
 
 
 def content_paths(nodes: list[_Node]) -> set[str]:
