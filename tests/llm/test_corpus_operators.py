@@ -179,6 +179,27 @@ def test_tagger_learns_labelled_spans():
     assert right >= 27
 
 
+def test_personal_data_in_forms_without_a_pattern(spark):
+    # All addresses and numbers are made up for the test.
+    pick = random.Random(8)
+
+    def words(count: int) -> str:
+        return " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(1, 10))) for _ in range(count))
+
+    docs = spark.createDataFrame([(i, f"{words(60)} ab{i}@mail.example.com {words(9)}") for i in range(200)], "doc_id long, text string")
+    forms = [
+        "ana.reis @ mail.example.org", "andr\u00e9@example.com", "(212) 555-0147", "212-555-0147", "212.555.0147",
+        "4111.1111.1111.1111", "5500/0000/0000/0004", "192[.]168[.]7[.]20", "10 . 0 . 12 . 7",
+    ]
+    plain = ["2024-01-15 10:45", "1,250,300.00", "978-3-16-148410-0"]
+    held_out = [(i, f"{words(9)} is {form} and so on") for i, form in enumerate(forms + plain)]
+    assert not any(personal_data.pattern_spans(text) for _, text in held_out)
+    found = personal_data.find_personal_data(spark.createDataFrame(held_out, docs.schema), personal_data.learn_tagger(docs))
+    got = {r.doc_id: [r.text[s.start : s.end] for s in r.spans] for r in found.collect()}
+    assert sum(got[i] == [form] for i, form in enumerate(forms)) >= 8, got
+    assert not any(got[len(forms) + i] for i in range(len(plain))), got
+
+
 def test_tagger_slopes_match_differences():
     tagger = char_tagger.CharTagger(3)
     random_ = np.random.default_rng(4)

@@ -2,12 +2,13 @@
 
 The tagger is a character-level bidirectional LSTM with CRF transitions.  It reads
 overlapping windows around digits and at-signs, without which no kind of personal data
-it knows can be written, and each character takes its tag from the window that shows
-most on both sides of it.
+it knows can be written, and each character takes its tag from the window most on both sides of it.  It learns from what the patterns find in a sample of texts, and
+from made-up addresses and numbers in other forms, written into stretches of those texts.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP, MARGIN = 48, 24, 16
 #: Documents with digits or at-signs that the tagger learns from at most.
 FIT_DOCUMENTS = 1500
+#: Stretches of text with made-up forms, characters of text on each side of them, and training steps.
+FIT_FORMS, BESIDE, FIT_STEPS = 6000, 40, 1000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -86,6 +89,64 @@ def _cut(numbers: np.ndarray, start: int) -> np.ndarray:
     return np.pad(part, (0, WINDOW - len(part)), constant_values=PAD)
 
 
+def _digits(pick: random.Random, *lengths: int) -> list[str]:
+    return ["".join(pick.choices("0123456789", k=n)) for n in lengths]
+
+
+def _made_up(pick: random.Random) -> tuple[str | None, str]:
+    kind = pick.choice((*KINDS, None))
+    if kind == "email":
+        name, host = ("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(2, 9))) for _ in range(2))
+        name += pick.choice(("", f".{host[::-1]}", *_digits(pick, 2)))
+        at = pick.choice((" @ ", " @", "@ ", pick.choice("áéíñöüß") + "@"))
+        text = f"{name}{at}{host}.{pick.choice(('com', 'org', 'net', 'de', 'com.br', 'co.uk', 'example'))}"
+        return kind, pick.choice((text, text, text.title(), text.upper()))
+    if kind == "ip":
+        return kind, pick.choice(("[.]", "(.)", " . ", ". ", "[dot]")).join(str(pick.randrange(256)) for _ in range(4))
+    if kind == "card":
+        (body,) = _digits(pick, 15)
+        number = next(n for n in (f"{body}{i}" for i in range(10)) if luhn(n))
+        return kind, pick.choice((".", "/", "  ", "_", " - ", "\u2013")).join(number[i : i + 4] for i in range(0, 16, 4))
+    if kind == "phone":
+        area, first, last, land = _digits(pick, 3, 3, 4, 2)
+        forms = (
+            f"({area}) {first}-{last}", f"({area}){first}-{last}", f"{area}-{first}-{last}", f"{area}.{first}.{last}",
+            f"{area} {first} {last}", f"0{area}/{first}{last}", f"00{land} {area} {first}{last}", f"({land}) 9{first}{land}-{last}",
+        )
+        return kind, pick.choice(forms)
+    year, month, day = pick.randrange(1900, 2100), pick.randrange(1, 13), pick.randrange(1, 29)
+    hour, first, long = f"{pick.randrange(24):02}:{pick.randrange(60):02}", *_digits(pick, 3, pick.randrange(1, 20))
+    forms = (
+        f"{year}-{month:02}-{day:02}", f"{year}-{month:02}-{day:02} {hour}:{day:02}", f"{day:02}.{month:02}.{year}, {hour}",
+        f"{day}/{month}/{year}", f"{year}-{year + day}", f"{day},{first},{first[::-1]}.00", f"{month}.{day}.{first}", long, long,
+        f"978-{month % 10}-{day:02}-{first}{first[::-1]}-{day % 10}", f"{day} @ {month}.50", f"{pick.getrandbits(160):040x}",
+    )
+    return None, pick.choice(forms)
+
+
+def further_forms(texts: list[str], count: int, seed: int = 5) -> tuple[list[str], list[list[Span]]]:
+    """Stretches of the texts, each with a made-up address or number that no pattern finds, and their labelled spans.
+
+    A fifth of them hold dates, amounts and other numbers instead, which are no personal data.
+    """
+    pick = random.Random(seed)
+    stretches, spans = [], []
+    while texts and len(stretches) < count:
+        kind, form = _made_up(pick)
+        if pattern_spans(form):
+            continue
+        text = pick.choice(texts)
+        at = pick.randrange(len(text) + 1)
+        before, after = text[max(at - BESIDE, 0) : at], text[at : at + BESIDE]
+        before += pick.choice((" ", " ", "\n", ": ", " ("))
+        after = pick.choice((" ", " ", "\n", ". ", ", ", ")")) + after
+        own = [(kind, len(before), len(before) + len(form))] if kind else []
+        beside = [(k, s + shift, e + shift) for part, shift in ((before, 0), (after, len(before + form))) for k, s, e in pattern_spans(part)]
+        stretches.append(before + form + after)
+        spans.append(beside + own)
+    return stretches, spans
+
+
 def fit_tagger(texts: list[str], spans: list[list[Span]]) -> CharTagger:
     """Train the tagger on texts and their labelled spans."""
     seen, truth = [], []
@@ -98,7 +159,7 @@ def fit_tagger(texts: list[str], spans: list[list[Span]]) -> CharTagger:
             truth.append(_cut(tags, start))
     tagger = CharTagger(len(KINDS) + 1)
     if seen:
-        tagger.fit(np.stack(seen), np.stack(truth))
+        tagger.fit(np.stack(seen), np.stack(truth), FIT_STEPS)
     return tagger
 
 
@@ -164,12 +225,13 @@ def _finder(tagger: CharTagger):
 
 
 def learn_tagger(documents: DataFrame) -> CharTagger:
-    """Train the tagger on a bounded sample of documents, labelled by the fixed patterns."""
+    """Train the tagger on a bounded sample of documents, labelled by the fixed patterns, and on further forms."""
     ids = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct()
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
     rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where("text is not null").select("text").distinct().orderBy("text")
     texts = [row.text for row in rows.toLocalIterator()]
-    return fit_tagger(texts, [pattern_spans(text) for text in texts])
+    stretches, spans = further_forms(texts, FIT_FORMS)
+    return fit_tagger(texts + stretches, [pattern_spans(text) for text in texts] + spans)
 
 
 def find_personal_data(documents: DataFrame, tagger: CharTagger) -> DataFrame:
