@@ -29,10 +29,21 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; repeated rows stay once."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near duplicates; repeated rows stay once.
+
+    One without an id is kept only if its whole group has none.
+    """
+    keyed = docs.withColumn("row_key", _row_key())
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = (
+        groups.select(F.col("doc_id").alias("row_key"), "component_id")
+        .distinct()
+        .join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+        .select("first.row_key")
+    )
+    return keyed.join(kept, "row_key", "left_semi").drop("row_key").dropDuplicates(["doc_id", "text"])
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

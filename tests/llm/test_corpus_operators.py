@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from varzea.llm import chat, char_tagger, decontamination, fingerprints, html_text, licenses, mixing, near_duplicates
 from varzea.llm import personal_data, text_arrays, toxicity, url_filter
 
@@ -57,6 +58,15 @@ def test_similarity_that_links_can_be_chosen(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs, 85).collect()} == {1, 2}
 
 
+def test_one_copy_is_kept_of_rows_without_an_id(spark):
+    base, other = prose(1, 300), prose(2, 300)
+    near = base.replace(base.split()[150], "changed", 1)
+    rows = {(2, near), (7, base), (None, base), (3, other), (None, prose(4, 300)), (5, None)}
+    docs = spark.createDataFrame(sorted(rows, key=str), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows - {(7, base), (None, base)}, key=str)
+
+
 def test_decontamination_matches_brute_force(spark, documents):
     texts = {r.doc_id: r.text for r in documents.collect()}
     words = texts[1].split()
