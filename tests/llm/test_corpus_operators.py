@@ -80,6 +80,13 @@ def test_decontamination_matches_brute_force(spark, documents):
     assert texts[1][span.start : span.end] == " ".join(words[40:60])
 
 
+def test_benchmark_items_without_an_id_are_found(spark, documents):
+    words = documents.where("doc_id = 1").first().text.split()
+    bench = spark.createDataFrame([(None, " ".join(words[40:55])), (8, " ".join(words[50:62]))], "item_id long, text string")
+    got = decontamination.find_benchmark_passages(documents, bench).where("doc_id = 1").first()
+    assert (got.n_hit, got.item_ids) == (22, [8])
+
+
 def test_index_finds_every_occurrence():
     text = np.random.default_rng(0).integers(1, 4, 500)
     index = decontamination.FmIndex(text)

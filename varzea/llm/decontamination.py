@@ -114,8 +114,8 @@ def passages(texts: list[str | None], item_ids: list[int | None]) -> Passages:
     owners: dict[tuple[int, ...], set[int]] = {}
     for item, start, end in zip(item_ids, words.first[:-1], words.first[1:]):
         size = min(WINDOW_WORDS, end - start)
-        for at in range(start, end - size + 1) if size and item is not None else ():
-            owners.setdefault(tuple(numbers[at : at + size] + FIRST_WORD), set()).add(item)
+        for at in range(start, end - size + 1) if size else ():
+            owners.setdefault(tuple(numbers[at : at + size] + FIRST_WORD), set()).update(() if item is None else (item,))
     windows, items = {}, {}
     for size in {len(w) for w in owners}:
         chosen = [w for w in owners if len(w) == size]
@@ -219,8 +219,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     end exclusive, merged).  Words are runs of letters, digits and non-ASCII characters,
     with A-Z lower-cased.
 
-    Null and empty texts have no words and no hits, items without words or id are never
-    found, an empty benchmark hits nothing, and repeated rows each get the same answer.
+    Null and empty texts have no words and no hits, items without words are never found,
+    those without an id count as hits but are not in ``item_ids``, an empty benchmark hits nothing, and repeated rows each get the same answer.
     Other columns are ignored.
     """
     found = None
