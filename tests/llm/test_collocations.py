@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from varzea.llm import collocations as co
 
@@ -61,10 +62,10 @@ def test_collocations_equal_brute_force(spark, monkeypatch, burst, held, step):
     rows = corpus(3, 300)
     runs = {"BURST": burst, "HELD": held, "STEP": step}
 
-    def count(batches, original=co._count):
+    def count(batches, size, frequent, original=co._count):
         for name, value in runs.items():  # set in the worker, which counts
             setattr(co, name, value)
-        return original(batches)
+        return original(batches, size, frequent)
 
     monkeypatch.setattr(co, "_count", count)
     got = sorted(map(tuple, co.collocations(frame(spark, rows), 10, 40).collect()))
@@ -74,10 +75,9 @@ def test_collocations_equal_brute_force(spark, monkeypatch, burst, held, step):
 
 def test_large_counts_stay_exact(spark, monkeypatch):
     a, left, right = 999_999_999_999, 1_000_000_000_000, 1_000_000_000_007
-    rows = [("en", "", 0, 10**14), ("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]
-    monkeypatch.setattr(
-        co, "phrase_counts", lambda _: spark.createDataFrame(rows, "lang string, phrase string, words int, count long")
-    )
+    rows = [("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]
+    counts = spark.createDataFrame(rows, "lang string, phrase string, words int, count long")
+    monkeypatch.setattr(co, "phrase_counts", lambda _, size, *__: counts.where(F.col("words") == size))
     (row,) = co.collocations(None).collect()
     assert row.score == 1_000_000 * a * a // (left * right)
 

@@ -1,6 +1,10 @@
 """Word collocations of a corpus, counted in burstable tries.
 
-Each task counts phrases of one to three words in a trie over word ids.  The trie starts as a
+Words are counted first, then phrases of two and of three words.  A phrase is no more frequent than
+its parts, so each pass leaves out those with a rare part; a bitmap of fixed size tells
+tasks which parts are frequent (it may let a rare one through, which the count then drops).
+
+Each task counts its phrases in a trie over word ids.  The trie starts as a
 single hash container; a container that grows too large bursts into one per next word, so the
 trie is only as deep as its busiest prefixes.  When a task holds too many phrases, whole subtrees
 leave it as sorted runs of phrases with counts.  Spark merges the runs by prefix, the
@@ -29,6 +33,8 @@ BURST, HELD = 20_000, 1_500_000
 ID_BITS = 21
 #: Words counted at a time.
 STEP = 500_000
+#: Bits of the bitmap of frequent phrases.
+FILTER_BITS = 1 << 26
 
 #: Bytes that end a piece of text: . , ; : ! ? and 0x0A-0x0D.
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -93,23 +99,17 @@ class Counts:
     def full(self, coming: int) -> bool:
         return self.held > HELD or len(self.ids) + coming >= 1 << ID_BITS
 
-    def word_ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def word_ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Ids (from 1) of the words at these byte spans."""
-        _, first, place = np.unique(ta.hash_spans(data, start, end), return_index=True, return_inverse=True)
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         spans = zip(start[first].tolist(), end[first].tolist())
         return np.array([self.ids.setdefault(data[a:b].tobytes(), len(self.ids) + 1) for a, b in spans], np.int64)[place]
 
-    def add(self, langs: np.ndarray, ids: np.ndarray, piece: np.ndarray, names: list[str], starting: int) -> None:
-        """Count the phrases that start in the first ``starting`` words; each word has a language and a piece of text."""
-        grams, spoken = [ids << (LONGEST - 1) * ID_BITS], [langs]
-        for more in range(1, LONGEST):
-            inside = piece[more:] == piece[:-more]
-            grams.append(grams[-1][: len(inside)] | ids[more:] << (LONGEST - 1 - more) * ID_BITS)
-            spoken.append(np.where(inside, langs[more:], -1))
-        phrases, langs = (np.concatenate([part[:starting] for part in parts]) for parts in (grams, spoken))
+    def add(self, langs: np.ndarray, phrases: np.ndarray, names: list[str]) -> None:
+        """Count phrases, each in the language at its place."""
         order = np.lexsort((phrases, langs))
         phrases, langs = phrases[order], langs[order]
-        first = np.flatnonzero((np.diff(phrases, prepend=-1) != 0) | (np.diff(langs, prepend=-2) != 0))
+        first = np.flatnonzero((np.diff(phrases, prepend=-1) != 0) | (np.diff(langs, prepend=-1) != 0))
         counts = np.diff(first, append=len(phrases))
         phrases, langs = phrases[first], langs[first]
         starts = np.flatnonzero(np.diff(langs, prepend=-1))
@@ -122,8 +122,6 @@ class Counts:
         words = pa.array([b"", *self.ids], pa.binary()).cast(pa.string())
         for name, trie in self.tries.items():
             phrases, counts = trie.run()
-            single = phrases & ((1 << (LONGEST - 1) * ID_BITS) - 1) == 0
-            phrases, counts = np.append(phrases, 0), np.append(counts, counts[single].sum())  # the empty phrase: all words
             for start in range(0, len(phrases), 100_000):
                 part = phrases[start : start + 100_000]
                 ids = [(part >> ID_BITS * i) & ((1 << ID_BITS) - 1) for i in range(LONGEST - 1, -1, -1)]
@@ -138,38 +136,57 @@ class Counts:
                 )
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bits(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The bit that stands for each ``size`` consecutive words."""
+    return (ta.hash_runs(hashes, size) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Count phrases of ``size`` words whose parts, one word shorter, are all ``frequent``."""
     counts = Counts()
     for block in ta.text_blocks(batches):
         data, offsets = ta.utf8(block.column("text"))
         data = ta.LOWER[data]
         words = ta.find_words(data, offsets, WORD_BYTES)
-        if not len(words.start):
-            continue
         rows = words.rows()
         spoken = block.column("lang").dictionary_encode()
         langs = spoken.indices.to_numpy(zero_copy_only=False)[rows]
         piece = np.cumsum(PIECE_ENDS[data])[words.start] + rows  # grows at each piece end and each text
-        for start in range(0, len(rows), STEP):
-            part = slice(start, start + STEP + LONGEST - 1)  # phrases may end in the next step
+        for begin in range(0, len(rows), STEP):
+            part = slice(begin, begin + STEP + size - 1)  # phrases may end in the next step
+            start, end = words.start[part], words.end[part]
+            if len(start) < size:
+                continue
+            hashes = ta.hash_spans(data, start, end)
+            found = piece[part][size - 1 :] == piece[part][: len(start) - size + 1]
+            if frequent is not None:
+                bits = _bits(hashes, size - 1)
+                known = (frequent[bits >> 3] >> (bits & 7) & 1).astype(bool)
+                found &= known[1:] & known[:-1]
+            first = np.flatnonzero(found)
             if counts.full(STEP + LONGEST):
                 yield from counts.runs()
                 counts = Counts()
-            ids = counts.word_ids(data, words.start[part], words.end[part])
-            counts.add(langs[part], ids, piece[part], spoken.dictionary.to_pylist(), STEP)
+            used = np.unique(first[:, None] + np.arange(size))
+            ids = np.zeros(len(start), np.int64)
+            ids[used] = counts.word_ids(data, start[used], end[used], hashes[used])
+            phrases = sum(ids[first + i] << (LONGEST - 1 - i) * ID_BITS for i in range(size))
+            counts.add(langs[part][first], phrases, spoken.dictionary.to_pylist())
     yield from counts.runs()
 
 
-def phrase_counts(documents: DataFrame) -> DataFrame:
-    """How often each phrase of one to three words occurs per language: ``lang``, ``phrase``, ``words``, ``count``.
-
-    The empty phrase, of no words, has the count of all words of its language.
+def phrase_counts(documents: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """How often each phrase of ``size`` words occurs per language: ``lang``, ``phrase``, ``words``, ``count``.
 
     Words are in lower case (A-Z), end at spaces and tabs, and phrases do not cross line breaks or any of ``.,;:!?``.
-    A null language is ``und``; null and empty texts hold no words.
+    A null language is ``und``; null and empty texts hold no words.  With ``frequent`` (see
+    :func:`frequent_bits`), phrases with a rare part may be missing.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    runs = texts.mapInArrow(_count, "lang string, prefix string, phrase string, words int, count long")
+    sent = documents.sparkSession.sparkContext.broadcast(frequent)
+    runs = texts.mapInArrow(
+        lambda batches: _count(batches, size, sent.value), "lang string, prefix string, phrase string, words int, count long"
+    )
     return (
         runs.repartition("lang", "prefix")
         .groupBy("lang", "prefix", "phrase", "words")
@@ -178,6 +195,24 @@ def phrase_counts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _phrase_bits(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = ta.utf8(batch.column("phrase"))
+        words = ta.find_words(data, offsets, WORD_BYTES)
+        bits = _bits(ta.hash_spans(data, words.start, words.end), size)[::size]  # each text holds one phrase
+        yield pa.RecordBatch.from_arrays([pa.array(bits + 1)], names=["bit"])  # Spark's bitmaps count from 1
+
+
+def frequent_bits(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits, packed in bytes, with those of the given phrases set."""
+    bits = phrases.select("phrase").mapInArrow(lambda batches: _phrase_bits(batches, size), "bit long")
+    numbered = bits.select(F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit").alias("position"))
+    packed = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, part in numbered.groupBy("bucket").agg(F.bitmap_construct_agg("position")).collect():  # of fixed total size
+        packed[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return packed
+
+
 def _part(first: int, last: int) -> Column:
     """Words ``first`` to ``last`` (from 1) of a phrase."""
     return F.array_join(F.slice(F.split("phrase", " "), first, last - first + 1), " ")
@@ -195,9 +230,13 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, reported: int
     ``l``, ``r``, ``n`` (all words of the language) and ``score``.  Repeated documents count each
     time, no text gives no rows, and other columns are ignored.  Counts may reach 10^15.
     """
-    kept = (F.col("count") >= min_count) | (F.col("words") == 0)
-    often = materialized(phrase_counts(documents).where(kept), "frequent-phrases")
-    totals = often.where("words = 0").select("lang", F.col("count").alias("n"))
+    words = materialized(phrase_counts(documents, 1), "word-counts")
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    often = found = words.where(F.col("count") >= min_count)
+    for size in range(2, LONGEST + 1):
+        longer = phrase_counts(documents, size, frequent_bits(found, size - 1))
+        found = materialized(longer.where(F.col("count") >= min_count), "frequent-phrases")
+        often = often.unionByName(found)
     phrases = often.where("words > 1").withColumnRenamed("count", "a")
     cut = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     cut = cut.withColumn("left", _part(1, F.col("k"))).withColumn("right", _part(F.col("k") + 1, F.col("words")))
