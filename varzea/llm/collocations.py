@@ -5,8 +5,8 @@ its parts, so each pass leaves out those with a rare part; a bitmap of fixed siz
 tasks which parts are frequent (it may let a rare one through, which the count then drops).
 
 Each task counts its phrases in a trie over word ids.  The trie starts as a
-single hash container; a container that grows too large bursts into one per next word, so the
-trie is only as deep as its busiest prefixes.  When a task holds too many phrases, whole subtrees
+single hash container; when that grows too large it bursts, and each next word that fills much of it
+gets a trie of its own, so the trie is only deep below busy prefixes.  When a task holds too many phrases, whole subtrees
 leave it as sorted runs of phrases with counts.  Spark merges the runs by prefix, the
 first two words of a phrase, so that the phrases after one frequent word spread over tasks.
 """
@@ -45,11 +45,12 @@ WORD_BYTES[[0x20, 0x09]] = False
 
 
 class Trie:
-    """Counts of phrases below one prefix, in a hash container until that bursts."""
+    """Counts of phrases below one prefix: a hash container shared by most next words, and a trie for each busy one."""
 
     def __init__(self, depth: int = 0) -> None:
         self.depth = depth
-        self.counts: Counter | None = Counter()
+        self.shared: Counter = Counter()
+        self.limit = BURST
         self.below: dict[int, Trie] = {}
 
     def _next_word(self, phrases: np.ndarray) -> np.ndarray:
@@ -57,35 +58,49 @@ class Trie:
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> int:
         """Add counts of sorted, different phrases; returns how many phrases are new."""
-        if self.counts is None:
+        new = 0
+        if self.below:
             words = self._next_word(phrases)
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            new = 0
-            for word, start, stop in zip(words[starts].tolist(), starts, [*starts[1:], len(words)]):
-                child = self.below.get(word)
-                if child is None:
-                    child = self.below[word] = Trie(self.depth + 1)
-                new += child.add(phrases[start:stop], counts[start:stop])
-            return new
-        held = self.counts
-        before = len(held)
+            rest = np.ones(len(words), bool)
+            busy = np.array(sorted(self.below))
+            for word, start, stop in zip(busy.tolist(), *(np.searchsorted(words, busy, side) for side in ("left", "right"))):
+                if start < stop:
+                    new += self.below[word].add(phrases[start:stop], counts[start:stop])
+                    rest[start:stop] = False
+            phrases, counts = phrases[rest], counts[rest]
+        held = self.shared
+        new -= len(held)
         for phrase, count in zip(phrases.tolist(), counts.tolist()):
             held[phrase] += count
-        new = len(held) - before
-        if len(held) > BURST and self.depth < LONGEST - 1:
-            run = self.run()
-            self.counts = None
-            self.add(*run)
+        new += len(held)
+        if len(held) > self.limit and self.depth < LONGEST - 1:
+            self._burst()
         return new
 
+    def _burst(self) -> None:
+        """Give next words that fill much of the container a trie of their own."""
+        phrases, counts = _sorted_run(self.shared)
+        words, starts, sizes = np.unique(self._next_word(phrases), return_index=True, return_counts=True)
+        for i in np.flatnonzero(sizes > BURST // 8):
+            moved = slice(starts[i], starts[i] + sizes[i])
+            self.below[int(words[i])] = child = Trie(self.depth + 1)
+            child.add(phrases[moved], counts[moved])
+            for phrase in phrases[moved].tolist():
+                del self.shared[phrase]
+        self.limit = max(BURST, 2 * len(self.shared))
+
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         """All phrases in order, with their counts."""
-        if self.counts is None:
-            runs = [self.below[word].run() for word in sorted(self.below)]
-            return np.concatenate([p for p, _ in runs]), np.concatenate([n for _, n in runs])
-        phrases = np.fromiter(self.counts.keys(), np.int64, len(self.counts))
-        order = np.argsort(phrases)
-        return phrases[order], np.fromiter(self.counts.values(), np.int64, len(self.counts))[order]
+        runs = [_sorted_run(self.shared), *(child.run() for child in self.below.values())]
+        phrases, counts = (np.concatenate(part) for part in zip(*runs))
+        order = np.argsort(phrases, kind="stable")  # merges the runs
+        return phrases[order], counts[order]
+
+
+def _sorted_run(held: Counter) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.fromiter(held.keys(), np.int64, len(held))
+    order = np.argsort(phrases)
+    return phrases[order], np.fromiter(held.values(), np.int64, len(held))[order]
 
 
 class Counts:
@@ -107,15 +122,12 @@ class Counts:
 
     def add(self, langs: np.ndarray, phrases: np.ndarray, names: list[str]) -> None:
         """Count phrases, each in the language at its place."""
-        order = np.lexsort((phrases, langs))
+        order = np.argsort(langs, kind="stable")
         phrases, langs = phrases[order], langs[order]
-        first = np.flatnonzero((np.diff(phrases, prepend=-1) != 0) | (np.diff(langs, prepend=-1) != 0))
-        counts = np.diff(first, append=len(phrases))
-        phrases, langs = phrases[first], langs[first]
         starts = np.flatnonzero(np.diff(langs, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(langs)]):
             trie = self.tries.setdefault(names[langs[start]], Trie())
-            self.held += trie.add(phrases[start:stop], counts[start:stop])
+            self.held += trie.add(*np.unique(phrases[start:stop], return_counts=True))
 
     def runs(self) -> Iterator[pa.RecordBatch]:
         """Each language's phrases in order, as text."""
@@ -167,7 +179,9 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray |
             if counts.full(STEP + LONGEST):
                 yield from counts.runs()
                 counts = Counts()
-            used = np.unique(first[:, None] + np.arange(size))
+            used = np.zeros(len(start), bool)
+            for i in range(size):
+                used[first + i] = True
             ids = np.zeros(len(start), np.int64)
             ids[used] = counts.word_ids(data, start[used], end[used], hashes[used])
             phrases = sum(ids[first + i] << (LONGEST - 1 - i) * ID_BITS for i in range(size))
