@@ -98,3 +98,25 @@ def test_small_writes_leave_stored_files_alone(spark, tmp_path):
     store.upsert(rows("3f"), "t", "k")
     store.append(rows("3g"), "t")
     assert stored() == "-c 1a 2c 3f 3g 4b"
+
+
+def test_one_extreme_value_leaves_clustered_files_even(spark, tmp_path):
+    rows = spark.range(8000).selectExpr("id AS match_id", "CAST(id % 12 AS INT) AS season")
+    rows = rows.union(spark.createDataFrame([(10**15, 3), (None, None)], "match_id long, season int"))
+    cluster_rewrite(rows, "match_id", "season", 8).write.parquet(str(tmp_path / "c"))
+    held = spark.read.parquet(str(tmp_path / "c")).groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), (F.max("season") - F.min("season")).alias("seasons")
+    ).collect()
+    assert sum(r.n for r in held) == 8002 and len(held) == 8
+    assert max(r.n for r in held) < 2000 and min(r.seasons for r in held) <= 6
+
+
+def test_batches_of_one_schema_share_a_scan(spark, tmp_path):
+    paths = []
+    for i in range(6):
+        rows = spark.createDataFrame([(str(i), i)], "id string, kit int") if i % 2 else spark.createDataFrame([(str(i),)], "id string")
+        paths.append(str(tmp_path / f"b{i}"))
+        rows.write.parquet(paths[-1])
+    out = raw.reconcile_batches(spark, paths, spark.createDataFrame([], "id string, weight int").schema)
+    assert sorted((r.id, tuple(r.extra_columns)) for r in out.collect()) == [(str(i), ("kit",) * (i % 2)) for i in range(6)]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from varzea.functions.cleaning import is_plain_digits
 from varzea.functions.outcomes import both_scored
-from varzea.operators.relational import competition_rank, greatest_per_key, spread_lookup
+from varzea.operators.relational import competition_rank, greatest_per_key, null_safe_join, spread_lookup
 from varzea.operators.sides import match_sides
 from varzea.plans.common import (
     GOAL_DETAILS,
@@ -59,6 +59,13 @@ def build_assist_leaders(events: DataFrame, matches: DataFrame, k: int = 10) ->
     return ranked.select(*EDITION, "assist_player_id", "assist_name", "assists", "rank")
 
 
+def _summed(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts of two tables side by side, 0 where a table lacks the key; a NULL season is a key like any other."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    counts = [c for c in both.columns if c not in keys]
+    return both.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def build_player_season_stats(events: DataFrame, matches: DataFrame) -> DataFrame:
     ev = with_match_context(events, matches, columns=("match_season_year",))
     is_goal = is_type("event_type", "goal") & F.col("event_detail").isin(*SCORED_DETAILS)
@@ -75,11 +82,8 @@ def build_player_season_stats(events: DataFrame, matches: DataFrame) -> DataFram
         .groupBy(F.col("assist_player_id").alias("player_id"), "match_season_year")
         .agg(F.count(F.lit(1)).alias("assists"))
     )
-    out = own.join(assists, ["player_id", "match_season_year"], "full")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "player_id", "match_season_year",
-        *[F.coalesce(c, zero).alias(c) for c in ("matches", "goals", "assists", "yellow_cards", "red_cards", "substitutions")],
+    return _summed(own, assists, ["player_id", "match_season_year"]).select(
+        "player_id", "match_season_year", "matches", "goals", "assists", "yellow_cards", "red_cards", "substitutions"
     )
 
 
@@ -93,15 +97,7 @@ def build_team_discipline(events: DataFrame, matches: DataFrame) -> DataFrame:
     played = sides.where(F.col("team_id").isNotNull()).groupBy("team_id", "match_season_year").agg(
         F.count(F.lit(1)).alias("played")
     )
-    out = card_counts.join(played, ["team_id", "match_season_year"], "full")
-    zero = F.lit(0).cast("bigint")
-    out = out.select(
-        "team_id", "match_season_year",
-        F.coalesce("yellow_cards", zero).alias("yellow_cards"),
-        F.coalesce("red_cards", zero).alias("red_cards"),
-        F.coalesce("played", zero).alias("played"),
-    )
-    return out.withColumn(
+    return _summed(card_counts, played, ["team_id", "match_season_year"]).withColumn(
         "cards_per_match",
         F.when(F.col("played") > 0, (F.col("yellow_cards") + F.col("red_cards")) / F.col("played")),
     )
@@ -322,11 +318,9 @@ def build_team_season_dashboard(events: DataFrame, matches: DataFrame) -> DataFr
     best = per_player.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(
         *keys, F.col("player_id").alias("top_scorer"), F.col("g").alias("top_scorer_goals")
     )
-    out = (
-        table.join(split, keys, "left")
-        .join(discipline, ["team_id", "match_season_year"], "left")
-        .join(best, keys, "left")
-    )
+    out = null_safe_join(table, split, keys, "left")
+    out = null_safe_join(out, discipline, ["team_id", "match_season_year"], "left")
+    out = null_safe_join(out, best, keys, "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         *keys, "position", "points", "played", "goal_difference",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varzea.functions.outcomes import both_scored, result_letter
-from varzea.operators.relational import competition_rank, greatest_per_key
+from varzea.operators.relational import competition_rank, greatest_per_key, null_safe_join
 from varzea.operators.sides import match_sides
 from varzea.plans.common import current_events, current_matches, is_type
 from varzea.sources.feeds import Feeds
@@ -262,7 +262,7 @@ def build_season_summary(matches: DataFrame) -> DataFrame:
         .groupBy(*EDITION)
         .agg(F.countDistinct("team_id").alias("teams"))
     )
-    out = per_match.join(teams, EDITION, "left")
+    out = null_safe_join(per_match, teams, EDITION, "left")
     return out.select(
         *EDITION, "matches",
         (F.col("matches") - F.col("__played")).alias("unplayed"),

@@ -30,4 +30,4 @@ a AS (
 SELECT a.tournament_id, a.match_season_year, a.matches, a.matches - a.played AS unplayed, a.goals,
        CASE WHEN a.played > 0 THEN a.goals / a.played END AS goals_per_match,
        coalesce(t.teams, 0) AS teams, a.first_kickoff, a.last_kickoff
-FROM a LEFT JOIN t USING (tournament_id, match_season_year)
+FROM a LEFT JOIN t ON a.tournament_id IS NOT DISTINCT FROM t.tournament_id AND a.match_season_year IS NOT DISTINCT FROM t.match_season_year

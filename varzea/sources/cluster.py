@@ -1,8 +1,9 @@
 """Clustered rewrites for data skipping.
 
-Rows are ordered by a Z-order value - the bits of two columns, each scaled to
-16 bits, interleaved - then range-partitioned into the requested number of
-files and sorted within each.  Every file then covers a narrow range of both
+Rows are ordered by a Z-order value - the interleaved bits of their ranks in two
+columns - then range-partitioned into the requested number of files and sorted
+within each.  Ranks are equal-depth bins between approximate quantiles, so a few
+extreme values leave the order of all others as it is.  Every file then covers a narrow range of both
 columns, so Parquet min/max statistics let filters on either column skip most
 files.  Everything runs as built-in expressions; the range bounds come from
 Spark's distributed sampling.
@@ -10,13 +11,15 @@ Spark's distributed sampling.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varzea.plans.common import warehouse_store
 from varzea.sources.feeds import Feeds
 
-SCALE_BITS = 16
+#: Bins per column: 2 to the power of this.
+RANK_BITS = 10
 
 
 def _spread_bits(v: Column) -> Column:
@@ -27,23 +30,22 @@ def _spread_bits(v: Column) -> Column:
     return x
 
 
-def _scaled(c: str, lo, hi) -> Column:
-    top = (1 << SCALE_BITS) - 1
-    lo = float(lo if lo is not None else 0)
-    span = max(float(hi if hi is not None else 0) - lo, 1.0)
-    v = F.coalesce(F.col(c).cast("double"), F.lit(lo))
-    return F.floor((v - F.lit(lo)) * F.lit(top / span)).cast("bigint")
+def _with_rank(df: DataFrame, column: str, rank: str) -> DataFrame:
+    """Add the equal-depth bin of a numeric column, spread over all ``RANK_BITS``; NULLs form the last one."""
+    bins = 1 << RANK_BITS
+    number = F.col(column).cast("double")
+    cuts = df.select(number.alias(column)).approxQuantile(column, [i / bins for i in range(1, bins - 1)], 0.5 / bins)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="__number", outputCol=rank, handleInvalid="keep")
+    ranked = binned.transform(df.withColumn("__number", number)).drop("__number")
+    return ranked.withColumn(rank, F.floor(F.col(rank) * (bins / len(splits))))  # few values have few bins
 
 
 def z_order(df: DataFrame, first: str, second: str) -> DataFrame:
-    """Add ``__z``: the interleaved scaled bits of two numeric columns.
-
-    NULLs sort with the column's minimum.  The bounds are one global
-    aggregate; its four numbers become literals of the expression.
-    """
-    lo1, hi1, lo2, hi2 = df.agg(F.min(first), F.max(first), F.min(second), F.max(second)).first()
-    z = F.shiftleft(_spread_bits(_scaled(first, lo1, hi1)), 1).bitwiseOR(_spread_bits(_scaled(second, lo2, hi2)))
-    return df.withColumn("__z", z)
+    """Add ``__z``: the interleaved bits of the ranks in two numeric columns."""
+    ranked = _with_rank(_with_rank(df, first, "__first"), second, "__second")
+    z = F.shiftleft(_spread_bits(F.col("__first")), 1).bitwiseOR(_spread_bits(F.col("__second")))
+    return ranked.withColumn("__z", z).drop("__first", "__second")
 
 
 def cluster_rewrite(df: DataFrame, first: str, second: str, files: int) -> DataFrame:
