@@ -1,14 +1,16 @@
 """Main text of web pages by tag-path ratios.
 
-Text nodes that share a path of tags from the root are aggregated: how much text and
-how much punctuation a node of that path carries on average.  Both ratios are smoothed
-along the page and fused into a score; paths above a threshold mark the content, and
-the element that holds them gives the main text.
+Blocks of text that share a path of tags from the root are aggregated: how much text and how much
+punctuation a block of that path carries on average, and how much of it is links.  The ratios
+are smoothed along the page and fused into a score, in which paths through menus, adverts and other named
+parts count for nothing.  Blocks of paths above a threshold are the main text, with the
+headings and short blocks that stand among them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from varzea.llm.tables import read_table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>|\Z)|[^>]*)(?:>|\Z)",
     re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -64,28 +66,38 @@ CLOSES = {
 }
 #: Elements beyond which an opening tag ends nothing.
 SCOPES = frozenset("html body article section main div aside nav header footer form table ul ol dl blockquote".split())
+#: A bit for each tag that an opening tag can end.
+ENDED = {tag: 1 << i for i, tag in enumerate(sorted({t for tags in CLOSES.values() for t in tags}))}
+ENDS = {tag: sum(ENDED[t] for t in tags) for tag, tags in CLOSES.items()}
+#: Elements whose blocks belong together on pages without an article or main element.
+HOLDERS = frozenset("html body section div td form fieldset blockquote".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SMOOTHING = np.array([0.25, 0.5, 0.25])
+#: What text outside article and main elements counts on pages that have them, and the share of links that rules a path out.
+OUTSIDE, LINKS = 0.25, 0.5
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "never", "doubtful", "discussion", "excluded", "body")
+    __slots__ = ("tag", "parent", "box", "path", "open", "link", "holder", "never", "doubtful", "discussion", "excluded", "body")
 
-    def __init__(self, tag: str, names: str, parent: _Element | None):
+    def __init__(self, tag: str, names: str, parent: _Element | None, paths: dict[tuple[int, str], int]):
         self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{tag}" if parent else tag
+        #: The nearest element that is no inline one, and the number of its path of such tags.
+        self.box = parent.box if parent and tag in INLINE else self
+        self.path = paths.setdefault((parent.path if parent else -1, tag), len(paths)) if self.box is self else parent.path
+        #: Elements open since the last scope that an opening tag can end.
+        self.open = (parent.open if parent and tag not in SCOPES else 0) | ENDED.get(tag, 0)
+        self.link = bool(parent and parent.link or tag == "a")
         words = EXCLUDED_NAMES.intersection(re.split(r"[^a-z]+", names.lower())) if names else ()
-        landmark = tag == "header" and parent is not None and parent.within("article", "main")
-        self.never = bool(parent and parent.never or (tag in EXCLUDED and not landmark))
+        within = parent.body if parent else None
+        self.never = bool(parent and parent.never or (tag in EXCLUDED and not (tag == "header" and within)))
         self.doubtful = tag in FORMS or bool(words and tag not in ("html", "body", "article", "main"))
         self.discussion = bool(words and DISCUSSION.intersection(names.lower().split()))
         self.excluded = bool(self.never or self.doubtful or parent and parent.excluded)
         #: The outermost article or main element around this one.
-        self.body = parent.body if parent else None
-        if self.body is None and tag in ("article", "main") and not words and not self.never:
-            self.body = self
-
-    def within(self, *tags: str) -> bool:
-        return self.tag in tags or (self.parent is not None and self.parent.within(*tags))
+        self.body = self if within is None and tag in ("article", "main") and not words and not self.never else within
+        #: The element whose blocks belong together with this one's.
+        self.holder = self.body or (self if parent is None or tag in HOLDERS else parent.holder)
 
 
 class _Node:
@@ -104,7 +116,7 @@ def _free_wrappers(elements: list[_Element], nodes: list[_Node]) -> None:
     """
     bodies = any(n.element.body for n in nodes)
     outside, total = False, 0
-    held: dict[_Element, int] = {}
+    held = dict.fromkeys(elements, 0)
     for node in nodes:
         size = len(node.text.strip())
         element = node.element.body.parent if node.element.body else None if bodies else node.element
@@ -112,22 +124,29 @@ def _free_wrappers(elements: list[_Element], nodes: list[_Node]) -> None:
             continue
         total += size
         outside |= bodies and not element.excluded
-        while element is not None and not node.element.never:
-            if element.doubtful:
-                held[element] = held.get(element, 0) + size
-            element = element.parent
-    for element, size in held.items():
-        if 2 * size > total or (bodies and not outside):
+        if not element.never:
+            held[element] += size
+    for element in reversed(elements):  # children come after their parents
+        size = held[element]
+        if element.parent is not None:
+            held[element.parent] += size
+        if element.doubtful and size and (2 * size > total or (bodies and not outside)):
             element.doubtful = not bodies and element.discussion
     for element in elements:
         element.excluded = element.never or element.doubtful or (element.parent is not None and element.parent.excluded)
 
 
 def text_nodes(html: str) -> list[_Node]:
-    """Visible text of a page with its element and block, also where tags are left open."""
-    top = _Element("#", "", None)
+    """Text of a page with its element and block, also where tags are left open."""
+    paths: dict[tuple[int, str], int] = {}
+    top = _Element("#", "", None, paths)
     stack, nodes, block, at = [top], [], 0, 0
-    elements = [top]
+    elements, held_open = [top], Counter()
+
+    def end(depth: int) -> None:
+        held_open.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while at < len(html):
         found = _TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
@@ -144,78 +163,77 @@ def text_nodes(html: str) -> list[_Node]:
         elif tag not in INLINE:
             block += 1
         if found["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if held_open[tag] > 0:
+                end(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in CLOSES.get(tag, ()):
-                del stack[depth:]
-                break
-            if stack[depth].tag in SCOPES:
-                break
+        if stack[-1].open & ENDS.get(tag, 0):
+            end(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag in CLOSES[tag]))
         if tag in VOID or found["rest"].endswith("/"):
             continue
         names = " ".join("".join(m) for m in _NAMES.findall(found["rest"]))
-        element = _Element(tag, names, stack[-1])
+        element = _Element(tag, names, stack[-1], paths)
         elements.append(element)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
+            at = close.end() if close else len(html)
         else:
             stack.append(element)
+            held_open[tag] += 1
     if any(e.doubtful for e in elements):
         _free_wrappers(elements, nodes)
-    return [n for n in nodes if not n.element.excluded]
+    return nodes
+
+
+class _Block:
+    """Text that stands together, of one path; parts that are ruled out by name have paths of their own."""
+
+    __slots__ = ("path", "element", "text", "links")
 
+    def __init__(self, nodes: list[_Node]):
+        self.element = nodes[0].element
+        self.path = 2 * self.element.path + self.element.excluded
+        self.text = " ".join("".join(n.text for n in nodes).split())
+        self.links = sum(len(n.text.strip()) for n in nodes if n.element.link)
 
-def content_paths(nodes: list[_Node]) -> set[str]:
-    """Paths whose nodes carry text and punctuation well above the page's average."""
-    paths, index = np.unique([n.element.path for n in nodes], return_inverse=True)
+
+def path_scores(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each block's path, from its average text and punctuation, and its share of links."""
+    _, index = np.unique([b.path for b in blocks], return_inverse=True)
     count = np.bincount(index)
     ratios = []
-    for measure in (lambda t: len(t.strip()), lambda t: len(_PUNCTUATION.findall(t))):
-        mean = np.bincount(index, [measure(n.text) for n in nodes]) / count
+    for measure in (lambda b: len(b.text), lambda b: len(_PUNCTUATION.findall(b.text))):
+        mean = np.bincount(index, [measure(b) for b in blocks]) / count
         along = np.convolve(np.pad(mean[index], 1, mode="edge"), SMOOTHING, "valid")
         ratios.append(np.bincount(index, along) / count)
-    score = ratios[0] * (1 + ratios[1])
-    return {str(p) for p in paths[score >= min(score.mean(), 0.5 * score.max())]}
+    links = np.bincount(index, [b.links for b in blocks]) / np.bincount(index, [len(b.text) for b in blocks])
+    return (ratios[0] * (1 + ratios[1]) * np.maximum(1 - links, 0))[index], links[index]
+
+
+def content(blocks: list[_Block]) -> np.ndarray:
+    """Which blocks are main text.
+
+    A path is, if it scores well above the page's average.  So are the other blocks of the element that
+    such a path fills, and headings right before them, unless they are mostly links.
+    """
+    scores, links = path_scores(blocks)
+    bodies = any(b.element.body and not b.element.excluded for b in blocks)
+    scores = scores * [0 if b.element.excluded else OUTSIDE if bodies and not b.element.body else 1 for b in blocks]
+    chosen = (scores > 0) & (scores >= min(scores.mean(), 0.5 * scores.max()))
+    filled = {b.element.holder for b, held in zip(blocks, chosen) if held}
+    open_ = (links < LINKS) & (scores > 0)
+    chosen |= open_ & [b.element.holder in filled for b in blocks]
+    for i in range(len(blocks) - 2, -1, -1):
+        chosen[i] |= open_[i] and chosen[i + 1] and blocks[i].element.box.tag in HEADINGS
+    return chosen
 
 
 def main_text(html: str) -> str:
     """The main text of a page: blocks in order, white space inside them single, joined by a space."""
-    nodes = text_nodes(html)
-    filled = [n for n in nodes if not n.text.isspace()]
-    if not filled:
-        return ""
-    chosen = content_paths(filled)
-    holder: list[_Element] | None = None
-    for node in filled:
-        if node.element.path in chosen:
-            line, element = [], node.element
-            while element.parent is not None and element.tag not in SCOPES:
-                element = element.parent
-            while element is not None:
-                line.append(element)
-                element = element.parent
-            line.reverse()
-            if holder is None:
-                holder = line
-            else:
-                same = 0
-                while same < min(len(holder), len(line)) and holder[same] is line[same]:
-                    same += 1
-                holder = holder[:same]
-    inside = next((e for e in reversed(holder) if e.tag in ("article", "main")), holder[-1])
-    blocks: dict[int, list[str]] = {}
-    for node in nodes:
-        element = node.element
-        while element is not None and element is not inside:
-            element = element.parent
-        if element is inside:
-            blocks.setdefault(node.block, []).append(node.text)
-    return " ".join(filled for parts in blocks.values() if (filled := " ".join("".join(parts).split())))
+    held: dict[tuple[int, bool], list[_Node]] = {}
+    for node in text_nodes(html):
+        held.setdefault((node.block, node.element.excluded), []).append(node)
+    blocks = [b for b in map(_Block, held.values()) if b.text]
+    return " ".join(b.text for b, chosen in zip(blocks, content(blocks)) if chosen) if blocks else ""
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
