@@ -2,8 +2,9 @@
 
 Words that repeat a license template compress better when the template is given to
 zstandard as a raw dictionary.  Overlapping windows of words, which run across line
-breaks, are candidates for the templates that save bytes, and the exact differences in
-wording confirm or reject them.
+breaks, are compressed with each template and ranked by the bytes saved.  The exact differences in
+wording confirm or reject the best; a confirmed notice takes its words from all others, so where
+templates are nearly alike the one that saves most names the license.
 """
 
 from __future__ import annotations
@@ -31,11 +32,20 @@ TEMPLATES = (
         "with the License.",
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+            "your option) any later version.",
+        )
+        for name, kind, version in (
+            ("GPL-2.0", "General", "2"),
+            ("GPL-3.0", "General", "3"),
+            ("LGPL-2.1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "Lesser General", "3"),
+            ("AGPL-3.0", "Affero General", "3"),
+        )
     ),
     ("MIT", "Released under the MIT License."),
     (
@@ -44,9 +54,37 @@ TEMPLATES = (
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    *(
+        (
+            name,
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+            "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+            "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+            f"materials provided with the distribution. {third}",
+        )
+        for name, third in (
+            ("BSD-2-Clause", ""),
+            (
+                "BSD-3-Clause",
+                "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                "products derived from this software without specific prior written permission.",
+            ),
+        )
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
 )
 
 #: Compression level: the higher ones also find short repeats.
@@ -54,7 +92,7 @@ LEVEL = 19
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: The share of a template's words that a notice must hold in order, all numbers among them.
 MIN_WORDS = 0.85
-#: Words that make a wording another license's.
+#: Words that make a wording another license's, unless the template has them.
 OTHER_LICENSES = frozenset(("lesser", "library", "affero"))
 
 
@@ -109,13 +147,14 @@ def wording(template: Template, words: list[str]) -> tuple[int, int, int] | None
     if any(i not in same and any(c.isdigit() for c in word) for i, word in enumerate(template.words)):
         return None
     start, end = pairs[0].b, pairs[-1].b + pairs[-1].size
-    return None if OTHER_LICENSES.intersection(words[start:end]) else (start, end, len(same))
+    return None if OTHER_LICENSES.intersection(words[start:end]).difference(template.words) else (start, end, len(same))
 
 
 def find_notices(text: str) -> list[Notice]:
     """The license notices of a text in order, also where they are wrapped or inside a longer line.
 
-    Each template is held against overlapping windows of twice its length.
+    Each template is held against overlapping windows of twice its length.  Windows without any of its marks
+    are passed over, as their wording could not be confirmed.
     """
     lowered = text.lower()
     templates = [t for t in _templates() if any(mark in lowered for mark in t.marks)]
@@ -125,23 +164,28 @@ def find_notices(text: str) -> list[Notice]:
     words = [text[start:end].lower() for start, end in places]
     marks = frozenset().union(*(t.marks for t in templates))
     marked = [i for i, word in enumerate(words) if word in marks]
-    found = []
+    ranked = []
     for template in templates:
-        length = len(template.words)
-        size, step = 2 * length, length // 2
+        size, step = 2 * len(template.words), len(template.words) // 2
         at = (i for i in marked if words[i] in template.marks)
-        for window in sorted({w for i in at for w in range(max(0, (i - size) // step + 1), i // step + 1)}):
-            part = words[window * step : window * step + size]
-            if (saved := savings(template, part)) > 0 and (match := wording(template, part)):
-                start, end, same = match
-                first, last = places[window * step + start], places[window * step + end - 1]
-                found.append(Notice(template.license, saved, same / length, first[0], last[1], same))
-    notices: list[Notice] = []
-    for notice in sorted(found, key=lambda n: (n.license, n.start, n.end)):
-        if notices and notices[-1].license == notice.license and notice.start < notices[-1].end:
-            notices[-1] = max(notices[-1], notice, key=lambda n: (n.n_words, n.saved))
-        else:
-            notices.append(notice)
+        for window in {w for i in at for w in range(max(0, (i - size) // step + 1), i // step + 1)}:
+            first = window * step
+            ranked.append((savings(template, words[first : first + size]), first, first + size, template))
+    notices = []
+    for saved, first, last, template in sorted(ranked, key=lambda r: (-r[0], r[1])):
+        if saved <= 0 or not wording(template, words[first:last]):
+            continue
+        shift = len(template.words) // 2  # a neighbouring window may hold more of the notice
+        near = [(max(0, first + by), wording(template, words[max(0, first + by) : last + by])) for by in (0, -shift, shift)]
+        first, (start, end, _) = max((n for n in near if n[1]), key=lambda n: n[1][2])
+        start, end = first + start, first + end
+        notice = words[start:end]  # windows of different templates cut it differently, so all are ranked again on it alone
+        for saved, _, template in sorted(((savings(t, notice), -i, t) for i, t in enumerate(templates)), reverse=True):
+            if match := wording(template, notice):
+                break
+        share = match[2] / len(template.words)
+        notices.append(Notice(template.license, saved, share, places[start][0], places[end - 1][1], match[2]))
+        words[start:end] = [""] * (end - start)
     return sorted(notices, key=lambda n: (n.start, n.end))
 
 
