@@ -4,6 +4,11 @@ Rejects toxic documents, keeps one document of each near-duplicate group, cuts o
 benchmark passages, masks personal data and mixes the sources to their target weights.
 Each stage takes and returns the columns of ``documents``; the mix adds the number of the
 copy.  Every stage's result is written before the next one reads it.
+
+Stages need ``doc_id``, ``text`` and, for the mix, ``source``; all other columns are carried along under any
+name, and ``n_chars``, where present, follows the text.  Null and empty texts are neither toxic nor hold passages or
+personal data; they stay until the mix, which takes no document without words.  Repeated rows are judged alike,
+and near-duplicate detection keeps one of them.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,11 +26,11 @@ from varzea.llm.toxicity import learn_toxicity, score_toxicity
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier scores below one half; documents without an id are judged by text too."""
-    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = _keyed(docs)
+    model = learn_toxicity(keyed.select("doc_id", "text"), read_table(spark, sf_dir, "labels"))
     scored = score_toxicity(keyed.select(F.col("row_key").alias("doc_id"), "text"), model)
     rejected = scored.where("score >= 0.5").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(rejected, "row_key", "left_anti").drop("row_key")
+    return keyed.join(rejected, "row_key", "left_anti").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     One without an id is kept only if its whole group has none.
     """
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = _keyed(docs)
     groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     kept = (
         groups.select(F.col("doc_id").alias("row_key"), "component_id")
@@ -43,12 +48,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
         .select("first.row_key")
     )
-    return keyed.join(kept, "row_key", "left_semi").drop("row_key").dropDuplicates(["doc_id", "text"])
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["doc_id", "text"]).select("row.*")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the words that repeat benchmark items; what holds nothing else goes."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
+    found = find_benchmark_passages(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
     cleaned = found.select(
         _row_key().alias("row_key"),
         F.when(F.col("n_hit") < F.col("n_words"), without_spans("text", "spans")).alias("changed"),
@@ -58,7 +63,8 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with each piece of personal data replaced by its kind, such as ``<EMAIL>``."""
-    found = find_personal_data(docs, learn_tagger(docs)).where("size(spans) > 0")
+    texts = docs.select("doc_id", "text")
+    found = find_personal_data(texts, learn_tagger(texts)).where("size(spans) > 0")
     # Kinds can overlap: a span that begins inside an earlier one lengthens it.
     merged = F.expr(
         """aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))),
@@ -79,32 +85,34 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, with the number of the copy."""
-    keyed = docs.withColumn("row_key", _row_key())
-    mix = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
+    """Each document as often as the mix takes it, with the number of the copy.
+
+    The number is left out where the documents have a column ``copy`` of their own.
+    """
+    keyed = _keyed(docs)
+    mix = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "row.source"))
     taken = mix.where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies").dropDuplicates(["row_key"])
-    return (
-        keyed.join(taken, "row_key")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .drop("row_key", "copies")
-    )
+    copies = keyed.join(taken, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return copies.select("row.*", *[] if "copy" in docs.columns else ["copy"])
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Key, id and text of each document, and its whole row in one column, where no name can clash."""
+    return docs.select(_row_key().alias("row_key"), "doc_id", "text", F.struct("*").alias("row"))
+
+
 def _changed(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
     """``docs`` with the changed texts put in; a null one removes its document."""
     edits = cleaned.dropDuplicates(["row_key"]).withColumn("edited", F.lit(True))
-    return (
-        docs.withColumn("row_key", _row_key())
-        .join(edits, "row_key", "left")
-        .where("edited is null or changed is not null")
-        .withColumn("text", F.coalesce("changed", "text"))
-        .withColumn("n_chars", F.when(F.col("edited"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-        .select(*docs.columns)
-    )
+    joined = _keyed(docs).join(edits, "row_key", "left").where("edited is null or changed is not null")
+    fresh = {"text": F.coalesce("changed", "text")}
+    if "n_chars" in docs.columns:
+        fresh["n_chars"] = F.when(F.col("edited"), F.length("changed").cast("long")).otherwise(F.col("row.n_chars"))
+    return joined.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 STAGES = [
