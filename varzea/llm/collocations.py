@@ -33,6 +33,8 @@ BURST, HELD = 20_000, 1_500_000
 ID_BITS = 21
 #: Words counted at a time.
 STEP = 500_000
+#: Parts in which a language's phrases are ranked before their best are ranked together.
+RANKED_PARTS = 64
 #: Bits of the bitmap of frequent phrases.
 FILTER_BITS = 1 << 26
 
@@ -265,12 +267,15 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, reported: int
     longer = phrases.where(F.col("words") == LONGEST)
     inside = longer.select("lang", F.explode(F.array(_part(1, 2), _part(2, 3))).alias("phrase"), F.col("a").alias("within"))
     inside = inside.groupBy("lang", "phrase").agg(F.max("within").alias("within"))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))  # the best of each part first, so that no task ranks a whole language
     return (
         weakest.join(inside, ["lang", "phrase"], "left")
         .where(F.col("within").isNull() | (100 * F.col("within") < 50 * F.col("a")))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(best_first))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+        .where(F.col("rank") <= reported)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= reported)
         .join(totals, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
