@@ -284,7 +284,9 @@ def pack_documents(
         "planned_length long, first long, last long, first_sequence long, offset long",
     )
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = held.select("length", "task", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    before = materialized(  # stored, its size is known, and while it is small Spark leaves the ids where they are
+        held.select("length", "task", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")), "earlier-pieces"
+    )
     ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("place"))
     planned = (F.col("length") == F.col("planned_length")) & F.col("rank").between(F.col("first"), F.col("last"))
     return ranked.join(F.broadcast(places), planned).select(  # a few thousand rows, whatever the input's size
