@@ -117,9 +117,9 @@ def test_backlog_replay_resumes_and_ends_with_the_latest_versions(spark, tiny):
     stopped = TableStore(spark, scratch_path(spark, "backlog"))
     early = feeds.eventos.where("ingestion_date < timestamp'2024-01-29 00:00:00'")
     event_loads.replay_backlog(stopped, early, facts, days=28)
-    writes = len(stopped._parts(EVENT_FACT))
+    writes = stopped.write_count(EVENT_FACT)
     report = _rows(event_loads.replay_backlog(stopped, feeds.eventos, facts, days=28), "*")
-    assert writes == 1 and len(stopped._parts(EVENT_FACT)) == len(report) == 4
+    assert writes == 1 and stopped.write_count(EVENT_FACT) == len(report) == 4
 
     seen, expected = set(), []
     rows = feeds.eventos.where("ingestion_date is not null").selectExpr("event_sk", "datediff(ingestion_date, '2024-01-01') div 28 as span").collect()

@@ -100,6 +100,32 @@ def test_small_writes_leave_stored_files_alone(spark, tmp_path):
     assert stored() == "-c 1a 2c 3f 3g 4b"
 
 
+def test_upserts_leave_stored_rows_unshuffled(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.range(5000).selectExpr("id AS k", "'old' AS v"), "t", key="k")
+    batch = spark.range(4990, 5010).selectExpr("id AS k", "'new' AS v")
+    table = store.upsert(batch, "t", "k")
+    assert {r.v: r.n for r in table.groupBy("v").agg(F.count("*").alias("n")).collect()} == {"old": 4990, "new": 20}
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = table.join(batch.select("k"), "k", "left_anti")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 4990 and plan.count("Exchange hashpartitioning") == 1  # the batch alone
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keyed_tables_survive_empty_batches_and_new_sessions(spark, tmp_path):
+    rows = spark.createDataFrame([], "k long, at timestamp, tags array<string>")
+    TableStore(spark, str(tmp_path)).write(rows, "t", key="k", check=unique_key_check("k"))
+    other = TableStore(spark.newSession(), str(tmp_path))
+    assert other.read("t").count() == 0 and other.read("t").columns == ["k", "at", "tags"]
+    other.upsert(other.spark.sql("SELECT 1L AS k, TIMESTAMP'2024-01-01' AS at, array('a') AS tags"), "t", "k")
+    assert [r.k for r in TableStore(spark, str(tmp_path)).read("t").collect()] == [1]
+
+
 def test_one_extreme_value_leaves_clustered_files_even(spark, tmp_path):
     rows = spark.range(8000).selectExpr("id AS match_id", "CAST(id % 12 AS INT) AS season")
     rows = rows.union(spark.createDataFrame([(10**15, 3), (None, None)], "match_id long, season int"))

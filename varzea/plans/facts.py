@@ -99,7 +99,7 @@ def refresh_event_fact(store: TableStore, eventos: DataFrame, match_fact: DataFr
     batch = build_event_fact(current_events(eventos), match_fact, run_ts)
     target = store.read_or_none(EVENT_FACT)
     batch = guard_batch(batch, "event_sk", target, on_schema_change="fail")
-    return store.write(batch, EVENT_FACT, check=unique_key_check("event_sk"))
+    return store.write(batch, EVENT_FACT, check=unique_key_check("event_sk"), key="event_sk")
 
 
 def load_event_fact_incremental(store: TableStore, eventos: DataFrame, match_fact: DataFrame, run_ts=None) -> DataFrame:

@@ -1,41 +1,43 @@
 """Versioned Parquet tables for the gold layer.
 
-Plain Parquet has no atomic replace, so every write goes to a new folder:
-
-* ``version-<n>`` holds a whole table,
-* ``version-<n>-append`` holds rows added to the table before it,
-* ``version-<n>-upsert-<key>`` holds rows that replace those with the same key.
-
-A small batch therefore costs a small write, and readers put the parts together.
-:meth:`TableStore.compact` folds them into a new whole table once reading them
-gets slow.  After Spark's job commit, an optional check runs on the *written*
-files (a cheap columnar scan, instead of recomputing the plan), and only then is
-a ``_COMMITTED`` marker created; folders without one are ignored.  A failed,
-rejected or interrupted write leaves the table as it was.  One writer per table
-is assumed, as in a scheduled run.  Older versions are left to the storage's own
+Plain Parquet has no atomic replace, so a whole table goes to a new folder,
+``version-<n>``, and later writes add to it as partitions, ``__load=<n>``.
+
+Tables with a key are stored in Spark's bucketed layout by that key
+(``version-<n>-by-<key>-in-<buckets>``).  An upsert writes its batch alone, and
+readers keep the newest load's rows of each key.  As equal keys lie in the same
+bucket, neither that nor a join on the key shuffles what is stored.  A new
+version gets as many buckets as ``spark.sql.shuffle.partitions`` says.
+
+After Spark's job commit, an optional check runs on the *written* files (a cheap
+columnar scan, instead of recomputing the plan), and only then is a
+``_COMMITTED`` marker created; loads without one are ignored.  A failed, rejected
+or interrupted write leaves the table as it was.  One writer per table is
+assumed, as in a scheduled run.  Older versions are left to the storage's own
 retention rules.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from varzea.operators.relational import null_safe_join
+COMMIT_MARKER, SCHEMA_FILE, LOAD = "_COMMITTED", "_SCHEMA", "__load"
+_VERSION = re.compile(r"^version-(\d{6})(?:-by-(\w+)-in-(\d+))?$")
 
-COMMIT_MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^version-(\d{6})(-append|-upsert-(\w+))?$")
 
-
-class _Part(NamedTuple):
+class _Version(NamedTuple):
     number: int
     path: str
-    added: bool
     key: str | None
+    buckets: int
 
 
 class TableStore:
@@ -44,108 +46,147 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _folders(self, name: str) -> list[_Part]:
-        table = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(table):
-            return []
-        names = [status.getPath().getName() for status in self._fs.listStatus(table)]
-        return sorted(
-            _Part(int(m[1]), f"{self.root}/{name}/{m[0]}", bool(m[2]), m[3]) for m in map(_VERSION.match, names) if m
-        )
+    def _names(self, folder: str) -> list[str]:
+        path = self._Path(folder)
+        return [status.getPath().getName() for status in self._fs.listStatus(path)] if self._fs.exists(path) else []
+
+    def _versions(self, name: str) -> list[_Version]:
+        found = filter(None, map(_VERSION.match, self._names(f"{self.root}/{name}")))
+        return sorted(_Version(int(m[1]), f"{self.root}/{name}/{m[0]}", m[2], int(m[3] or 0)) for m in found)
 
-    def _parts(self, name: str) -> list[_Part]:
-        """The newest whole table and what was added to it since."""
-        parts = [p for p in self._folders(name) if self._fs.exists(self._Path(p.path, COMMIT_MARKER))]
-        whole = max((i for i, p in enumerate(parts) if not p.added), default=0)
-        return parts[whole:]
+    def _loads(self, version: _Version, committed: bool = True) -> list[int]:
+        loads = [n for n in self._names(version.path) if n.startswith(LOAD)]
+        kept = [n for n in loads if not committed or self._fs.exists(self._Path(f"{version.path}/{n}", COMMIT_MARKER))]
+        return sorted(int(n.partition("=")[2]) for n in kept)
 
-    def _existing_parts(self, name: str) -> list[_Part]:
-        parts = self._parts(name)
-        if not parts:
+    def _current(self, name: str) -> _Version | None:
+        return next((v for v in reversed(self._versions(name)) if self._loads(v)), None)
+
+    def _existing(self, name: str) -> _Version:
+        version = self._current(name)
+        if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return parts
+        return version
+
+    def _schema(self, version: _Version) -> StructType:
+        stream = self._fs.open(self._Path(version.path, SCHEMA_FILE))
+        try:
+            return StructType.fromJson(json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def _catalog_table(self, version: _Version) -> str:
+        """Register a bucketed version with the session's catalog, which alone tells Spark about buckets."""
+        table = f"stored_{hashlib.md5(version.path.encode()).hexdigest()}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._schema(version))
+        location = version.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {LOAD} INT) USING parquet PARTITIONED BY ({LOAD}) "
+            f"CLUSTERED BY (`{version.key}`) INTO {version.buckets} BUCKETS LOCATION '{location}'"
+        )
+        return table
+
+    def _rows(self, version: _Version, loads: list[int]) -> DataFrame:
+        if version.key is None:
+            rows = self.spark.read.schema(self._schema(version).add(LOAD, "integer")).parquet(version.path)
+        else:
+            table = self._catalog_table(version)
+            self.spark.catalog.refreshTable(table)
+            rows = self.spark.table(table)
+        return rows.where(F.col(LOAD).isin(loads))
 
     def exists(self, name: str) -> bool:
-        return bool(self._parts(name))
+        return self._current(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now.
-
-        Keys of upserted rows are few against the table, so adaptive execution can
-        broadcast them once measured, and the whole table is then read without a shuffle.
-        """
-        whole, *added = self._existing_parts(name)
-        if not added or added[0].key is None:
-            return self.history(name)
-        key = added[0].key
-        table = self.spark.read.parquet(whole.path)
-        number = F.regexp_extract("_metadata.file_path", r".*/version-(\d{6})", 1)
-        upserted = self.spark.read.schema(table.schema).parquet(*[p.path for p in added]).select("*", number.alias("__version"))
-        newest = upserted.groupBy(key).agg(F.max("__version").alias("__version"))
-        latest = null_safe_join(upserted, newest, [key, "__version"], "left_semi").drop("__version")
-        return null_safe_join(table, newest, [key], "left_anti").unionByName(latest)
+        """The table as it is now."""
+        version = self._existing(name)
+        loads = self._loads(version)
+        rows = self._rows(version, loads)
+        if version.key is not None and len(loads) > 1:
+            age = F.rank().over(Window.partitionBy(version.key).orderBy(F.desc(LOAD)))
+            rows = rows.withColumn("__age", age).where("__age = 1").drop("__age")
+        return rows.drop(LOAD)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
     def history(self, name: str) -> DataFrame:
         """All rows written since the newest whole table, replaced ones included."""
-        parts = self._existing_parts(name)
-        schema = self.spark.read.parquet(parts[0].path).schema
-        return self.spark.read.schema(schema).parquet(*[p.path for p in parts])
+        version = self._existing(name)
+        return self._rows(version, self._loads(version)).drop(LOAD)
 
     def last_written(self, name: str) -> DataFrame:
         """The rows of the newest write alone."""
-        return self.spark.read.parquet(self._existing_parts(name)[-1].path)
+        version = self._existing(name)
+        return self._rows(version, self._loads(version)[-1:]).drop(LOAD)
+
+    def write_count(self, name: str) -> int:
+        """How many writes the table consists of, the whole one included."""
+        return len(self._loads(self._existing(name)))
 
-    def write(self, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None, key: str | None = None
+    ) -> DataFrame:
         """Write ``df`` as the whole table ``name`` and return it read back.
 
         ``check`` receives the written rows and raises to reject them; a
-        rejected version is removed (it was made by this call) and never
-        becomes visible.  Reading back cuts the lineage, so later steps start
-        from the stored files instead of recomputing the plan.
+        rejected load is removed (it was made by this call) and never becomes
+        visible.  Reading back cuts the lineage, so later steps start from the
+        stored files instead of recomputing the plan.  Give a table that will be
+        upserted its ``key``.
         """
-        return self._commit(df, name, "", check)
+        number = max((v.number for v in self._versions(name)), default=0) + 1
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if key else 0
+        path = f"{self.root}/{name}/version-{number:06d}" + (f"-by-{key}-in-{buckets}" if key else "")
+        out = self._fs.create(self._Path(path, SCHEMA_FILE))
+        out.write(df.schema.json().encode())
+        out.close()
+        return self._commit(df, name, _Version(number, path, key, buckets), check)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table, which is created when missing; stored files stay as they are."""
-        return self._add(df, name, "-append", None)
+        return self._add(df, name, None, None)
 
     def upsert(self, df: DataFrame, name: str, key: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace all rows that share a ``key`` with ``df`` by those of ``df``, and add new keys.
 
         Writes ``df`` alone.  ``check`` sees only these rows.  NULL counts as a key.
         """
-        return self._add(df, name, f"-upsert-{key}", check)
+        return self._add(df, name, key, check)
 
     def compact(self, name: str) -> DataFrame:
-        """Fold all additions into a new whole table; no row changes.
+        """Fold all loads into a new whole table; no row changes.
 
         The history starts anew, so restart a stopped stream before compacting its state.
         """
-        return self.write(self.read(name), name) if len(self._existing_parts(name)) > 1 else self.read(name)
-
-    def _add(self, df: DataFrame, name: str, kind: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
-        parts = self._parts(name)
-        if not parts:
-            return self.write(df, name, check)
-        if len(parts) > 1 and not parts[-1].path.endswith(kind):
-            self.compact(name)
-        columns = self.spark.read.parquet(parts[0].path).columns
-        return self._commit(df.select(*columns), name, kind, check)
-
-    def _commit(self, df: DataFrame, name: str, kind: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
-        number = max((p.number for p in self._folders(name)), default=0) + 1
-        path = f"{self.root}/{name}/version-{number:06d}{kind}"
-        df.write.mode("errorifexists").parquet(path)
+        return self.write(self.read(name), name, key=self._existing(name).key)
+
+    def _add(self, df: DataFrame, name: str, key: str | None, check: Callable[[DataFrame], None] | None) -> DataFrame:
+        version = self._current(name)
+        if version is None:
+            return self.write(df, name, check, key)
+        if version.key != key:  # stored in another layout: rewritten once
+            self.write(self.read(name), name, key=key)
+            version = self._existing(name)
+        return self._commit(df, name, version, check)
+
+    def _commit(self, df: DataFrame, name: str, version: _Version, check: Callable[[DataFrame], None] | None) -> DataFrame:
+        number = max(self._loads(version, committed=False), default=0) + 1
+        path, schema = f"{version.path}/{LOAD}={number}", self._schema(version)
+        rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema])
+        if version.key is None:
+            rows.write.parquet(path)
+        else:
+            self._fs.mkdirs(self._Path(path))  # an empty batch writes no file
+            rows.withColumn(LOAD, F.lit(number)).repartition(version.buckets, version.key).write.insertInto(self._catalog_table(version))
         if check is not None:
             try:
-                check(self.spark.read.parquet(path))
+                check(self.spark.read.schema(schema).parquet(path))
             except Exception:
                 self._fs.delete(self._Path(path), True)
                 raise
