@@ -70,6 +70,26 @@ def test_cluster_rewrite_keeps_rows_and_narrows_files(spark, tiny, tmp_path):
     assert min(r.span for r in per_file) < 12
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_utf16_files_are_read_in_byte_ranges(spark, tmp_path, line_end):
+    # Names made up for the test; their lengths differ, so ranges start anywhere in a line or character.
+    names = ["São " + "ãĀ€😀"[i % 4] * (i % 7) for i in range(3000)]
+    lines = ["id,name", *(f'{i},"{n}"' if i % 3 else f"{i},{n}" for i, n in enumerate(names))]
+    (tmp_path / "a.csv").write_bytes(codecs.BOM_UTF16_LE + (line_end.join(lines) + line_end).encode("utf-16-le"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1003")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        rows = raw.read_mixed_encoding_csv(spark, str(tmp_path), ["id", "name"])
+        assert rows.rdd.getNumPartitions() > 50
+        assert sorted((int(r.id), r.name) for r in rows.collect()) == list(enumerate(names))
+        assert {r.encoding for r in rows.select("encoding").distinct().collect()} == {"utf-16le"}
+        whole = raw.read_mixed_encoding_csv(spark, str(tmp_path), ["id", "name"], whole_files=True)
+        assert sorted((int(r.id), r.name) for r in whole.collect()) == list(enumerate(names))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def _files(folder) -> dict:
     return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*.parquet")}
 
