@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
+from varzea.operators.quality import Rule, WriteMeasures, quality_report
 from varzea.operators.upsert import MergeRejected, unique_key_check
 from varzea.sources import raw
 from varzea.sources.cluster import cluster_rewrite
@@ -146,6 +147,24 @@ def test_keyed_tables_survive_empty_batches_and_new_sessions(spark, tmp_path):
     assert [r.k for r in TableStore(spark, str(tmp_path)).read("t").collect()] == [1]
 
 
+def test_writes_count_nulls_and_unaccepted_values(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rules = [Rule("t", "k", "not_null"), Rule("t", "v", "not_null"), Rule("t", "k", "unique"),
+             Rule("t", "k", "accepted_values", values=(1, 2, 3)), Rule("t", "v", "accepted_values", values=("a",))]
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (3, "b"), (None, None)], "k int, v string")
+    for key in (None, "k"):
+        measures = WriteMeasures(rules)
+        table = store.write(rows, "t", key=key, observe=measures.attach)
+        counted = measures.failures()
+        assert counted == {rules[0]: 1, rules[1]: 2, rules[3]: 0}  # which other letters "v" holds is left to the report
+        report = quality_report(rules, {"t": table}, counted)
+        assert spark_rows(report) == spark_rows(quality_report(rules, {"t": rows}))
+        assert quality_report([rules[0], rules[3]], {"t": table}, counted).inputFiles() == []
+    none = WriteMeasures(rules)
+    store.write(rows.limit(0), "t", observe=none.attach)
+    assert set(none.failures().values()) == {0}
+
+
 def test_one_extreme_value_leaves_clustered_files_even(spark, tmp_path):
     rows = spark.range(8000).selectExpr("id AS match_id", "CAST(id % 12 AS INT) AS season")
     rows = rows.union(spark.createDataFrame([(10**15, 3), (None, None)], "match_id long, season int"))

@@ -78,16 +78,17 @@ def build_event_fact(events: DataFrame, match_fact: DataFrame, run_ts=None) -> D
     return joined.drop("__match_id")
 
 
-def upsert_match_fact(store: TableStore, partidas: DataFrame, run_ts=None) -> DataFrame:
+def upsert_match_fact(store: TableStore, partidas: DataFrame, run_ts=None, observe=None) -> DataFrame:
     """Upsert every current match into the stored match fact.
 
     Schema policy ``ignore``: the target keeps its columns.  A NULL or
     repeated ``match_sk`` rejects the batch and leaves the target unchanged.
+    ``observe`` may measure the whole new fact while it is written.
     """
     batch = build_match_fact(current_matches(partidas), run_ts)
     target = store.read_or_none(MATCH_FACT)
     batch = guard_batch(batch, "match_sk", target, on_schema_change="ignore")
-    return store.write(merge_by_key(target, batch, "match_sk"), MATCH_FACT, check=unique_key_check("match_sk"))
+    return store.write(merge_by_key(target, batch, "match_sk"), MATCH_FACT, unique_key_check("match_sk"), observe=observe)
 
 
 def refresh_event_fact(store: TableStore, eventos: DataFrame, match_fact: DataFrame, run_ts=None) -> DataFrame:

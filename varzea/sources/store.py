@@ -130,7 +130,12 @@ class TableStore:
         return len(self._loads(self._existing(name)))
 
     def write(
-        self, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None, key: str | None = None
+        self,
+        df: DataFrame,
+        name: str,
+        check: Callable[[DataFrame], None] | None = None,
+        key: str | None = None,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the whole table ``name`` and return it read back.
 
@@ -138,7 +143,8 @@ class TableStore:
         rejected load is removed (it was made by this call) and never becomes
         visible.  Reading back cuts the lineage, so later steps start from the
         stored files instead of recomputing the plan.  Give a table that will be
-        upserted its ``key``.
+        upserted its ``key``.  ``observe`` may add measures to the rows just before
+        they are written.
         """
         number = max((v.number for v in self._versions(name)), default=0) + 1
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if key else 0
@@ -146,7 +152,7 @@ class TableStore:
         out = self._fs.create(self._Path(path, SCHEMA_FILE))
         out.write(df.schema.json().encode())
         out.close()
-        return self._commit(df, name, _Version(number, path, key, buckets), check)
+        return self._commit(df, name, _Version(number, path, key, buckets), check, observe)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table, which is created when missing; stored files stay as they are."""
@@ -175,15 +181,26 @@ class TableStore:
             version = self._existing(name)
         return self._commit(df, name, version, check)
 
-    def _commit(self, df: DataFrame, name: str, version: _Version, check: Callable[[DataFrame], None] | None) -> DataFrame:
+    def _commit(
+        self,
+        df: DataFrame,
+        name: str,
+        version: _Version,
+        check: Callable[[DataFrame], None] | None,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         number = max(self._loads(version, committed=False), default=0) + 1
         path, schema = f"{version.path}/{LOAD}={number}", self._schema(version)
         rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema])
+        if version.key is not None:
+            rows = rows.withColumn(LOAD, F.lit(number)).repartition(version.buckets, version.key)
+        if observe is not None:
+            rows = observe(rows)
         if version.key is None:
             rows.write.parquet(path)
         else:
             self._fs.mkdirs(self._Path(path))  # an empty batch writes no file
-            rows.withColumn(LOAD, F.lit(number)).repartition(version.buckets, version.key).write.insertInto(self._catalog_table(version))
+            rows.write.insertInto(self._catalog_table(version))
         if check is not None:
             try:
                 check(self.spark.read.schema(schema).parquet(path))
