@@ -1,9 +1,10 @@
 """Personal data in documents: fixed patterns, and a tagger that finds further forms.
 
 The tagger is a character-level bidirectional LSTM with CRF transitions.  It reads
-overlapping windows around digits and at-signs, without which no kind of personal data
-it knows can be written, and each character takes its tag from the window most on both sides of it.  It learns from what the patterns find in a sample of texts, and
-from made-up addresses and numbers in other forms, written into stretches of those texts.
+overlapping windows around digits, at-signs and dots between letters, without one of which no
+form it knows can be written, and each character takes its tag from the window that shows most
+on both sides of it.  It learns from what the patterns find in a sample of texts, and from made-up
+addresses and numbers in other forms, written into stretches of those texts.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from varzea.llm.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Characters of a window, of those that may hold its digits, and before its first digit.
 WINDOW, STEP, MARGIN = 48, 24, 16
-#: Documents with digits or at-signs that the tagger learns from at most.
-FIT_DOCUMENTS = 1500
+#: Documents with digits or at-signs that the tagger learns from at most, and windows of each.
+FIT_DOCUMENTS, FIT_WINDOWS = 1500, 50
 #: Stretches of text with made-up forms, characters of text on each side of them, and training steps.
 FIT_FORMS, BESIDE, FIT_STEPS = 6000, 40, 1000
 
@@ -34,7 +35,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SEED = re.compile(r"[0-9@]")
+_SEED = re.compile(r"[0-9@]|(?<=[^\W\d_])\.(?=[^\W\d_])")
+#: How much of the text each place of a window has on its shorter side.
+_SIGHT = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]).astype(np.int8)
 
 Span = tuple[str, int, int]
 
@@ -49,7 +52,7 @@ def plausible(kind: str, text: str) -> bool:
     """Whether the numbers in a span fit its kind."""
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "email":
-        return re.fullmatch(r"[^@\s]+\s?@\s?[^@\s]+\.[^@\s]*[A-Za-z0-9]", text) is not None
+        return re.fullmatch(r"[^@\s]+\s?(?:@|(?i:\(at\)|\[at\]))\s?[^@\s]+\.[^@\s]*[A-Za-z0-9]", text) is not None
     if kind == "ip":
         parts = re.findall(r"[0-9]+", text)
         return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in parts)
@@ -76,11 +79,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def windows(text: str) -> list[int]:
-    """Where overlapping windows start that cover every digit and at-sign with a margin."""
+    """Where overlapping windows start that cover every digit, at-sign and dot between letters with a margin.
+
+    A dot may stand late in an address, so its window starts earlier.
+    """
     starts: list[int] = []
     for seed in _SEED.finditer(text):
-        if not starts or seed.start() >= starts[-1] + STEP:
-            starts.append(max(seed.start() - MARGIN, 0))
+        dot = seed[0] == "."
+        if not starts or seed.start() >= starts[-1] + (WINDOW - MARGIN // 2 if dot else STEP):
+            starts.append(max(seed.start() - (2 * MARGIN if dot else MARGIN), 0))
     return starts
 
 
@@ -98,7 +105,7 @@ def _made_up(pick: random.Random) -> tuple[str | None, str]:
     if kind == "email":
         name, host = ("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(2, 9))) for _ in range(2))
         name += pick.choice(("", f".{host[::-1]}", *_digits(pick, 2)))
-        at = pick.choice((" @ ", " @", "@ ", pick.choice("áéíñöüß") + "@"))
+        at = pick.choice((" @ ", " @", "@ ", pick.choice("áéíñöüß") + "@", " (at) ", "(at)", " [at] ", "[at]"))
         text = f"{name}{at}{host}.{pick.choice(('com', 'org', 'net', 'de', 'com.br', 'co.uk', 'example'))}"
         return kind, pick.choice((text, text, text.title(), text.upper()))
     if kind == "ip":
@@ -154,7 +161,7 @@ def fit_tagger(texts: list[str], spans: list[list[Span]]) -> CharTagger:
         tags = np.zeros(len(text), np.int64)
         for kind, start, end in labelled:
             tags[start:end] = KINDS.index(kind) + 1
-        for start in windows(text)[:50]:
+        for start in windows(text)[:FIT_WINDOWS]:
             seen.append(_cut(symbols(text), start))
             truth.append(_cut(tags, start))
     tagger = CharTagger(len(KINDS) + 1)
@@ -166,28 +173,21 @@ def fit_tagger(texts: list[str], spans: list[list[Span]]) -> CharTagger:
 def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     """Spans the tagger finds in each text, windows reconciled over the whole text."""
     places = [(i, start) for i, text in enumerate(texts) for start in windows(text)]
-    numbers = {i: symbols(texts[i]) for i, _ in places}
-    out: list[list[Span]] = [[] for _ in texts]
-    found: dict[int, dict[int, tuple[int, int]]] = {}
+    numbers = {i: symbols(texts[i]) for i in {i for i, _ in places}}
+    sights = {i: np.full(len(n) + WINDOW, -1, np.int8) for i, n in numbers.items()}
+    chosen = {i: np.zeros(len(n) + WINDOW, np.int8) for i, n in numbers.items()}
     for begin in range(0, len(places), 1024):
         part = places[begin : begin + 1024]
         for (i, start), tags in zip(part, tagger.decode(np.stack([_cut(numbers[i], start) for i, start in part]))):
-            chosen = found.setdefault(i, {})
-            for at in np.flatnonzero(_cut(numbers[i], start) != PAD):
-                sight = min(at, WINDOW - 1 - at)
-                if sight > chosen.get(start + int(at), (-1, 0))[0]:
-                    chosen[start + int(at)] = (int(sight), int(tags[at]))
-    for i, chosen in found.items():
-        open_: list[int] = []
-        for at in sorted(chosen):
-            tag = chosen[at][1]
-            if open_ and (tag != open_[2] or at != open_[1]):
-                out[i].append((KINDS[open_[2] - 1], open_[0], open_[1]))
-                open_ = []
-            if tag:
-                open_ = [open_[0] if open_ else at, at + 1, tag]
-        if open_:
-            out[i].append((KINDS[open_[2] - 1], open_[0], open_[1]))
+            window = slice(start, start + WINDOW)
+            better = _SIGHT > sights[i][window]
+            sights[i][window][better] = _SIGHT[better]
+            chosen[i][window][better] = tags[better]
+    out: list[list[Span]] = [[] for _ in texts]
+    for i, tags in chosen.items():
+        tags = tags[: len(numbers[i])]
+        edges = [0, *(np.flatnonzero(np.diff(tags)) + 1).tolist(), len(tags)]
+        out[i] = [(KINDS[tags[s] - 1], s, e) for s, e in zip(edges, edges[1:]) if e > s and tags[s]]
     return out
 
 
@@ -206,15 +206,17 @@ def _finder(tagger: CharTagger):
         for block in ta.text_blocks(batches):
             rows = [[] for _ in range(block.num_rows)]
             data, offsets = ta.utf8(block.column("text"))
-            seeds = np.flatnonzero((data == 0x40) | ((data >= 0x30) & (data <= 0x39)))
+            seeds = np.flatnonzero((data == 0x40) | (data == 0x2E) | ((data >= 0x30) & (data <= 0x39)))
             seeded = np.unique(np.searchsorted(offsets, seeds, side="right") - 1)
             texts = [block.column("text")[int(i)].as_py() for i in seeded]
             for i, text, extra in zip(seeded, texts, tagged_spans(tagger, texts)):
                 base = pattern_spans(text)
+                taken = np.zeros(len(text), bool)
+                for _, start, end in base:
+                    taken[start:end] = True
                 more = []
                 for span in (_trimmed(text, s) for s in extra):
-                    apart = all(span[2] <= s or e <= span[1] for _, s, e in base)
-                    if apart and plausible(span[0], text[span[1] : span[2]]):
+                    if not taken[span[1] : span[2]].any() and plausible(span[0], text[span[1] : span[2]]):
                         more.append(span)
                 every = [(*s, True) for s in base] + [(*s, False) for s in more]
                 every.sort(key=lambda s: (KINDS.index(s[0]), s[1]))

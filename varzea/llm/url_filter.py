@@ -26,33 +26,36 @@ RULES = (
 
 #: Made-up URLs that show what to block (1) and what to allow (0).
 LABELLED_URLS = (
-    ("http://www.cheap-pills.example.com/en/12", 1),
-    ("https://cheap-pills.example.net/fr/408", 1),
-    ("https://cheap-meds-online.example.com/buy/now", 1),
-    ("http://spam-farm.example.org/en/77", 1),
-    ("https://www.spam-farm.example.com/de/301", 1),
-    ("https://link-farm.example.net/seo/backlinks", 1),
-    ("http://free-casino.example.com/en/bonus", 1),
-    ("https://casino-bonus.example.net/slots/free", 1),
+    ("http://www.discount-pharmacy.example.com/en/12", 1),
+    ("https://buy-pills-online.example.net/fr/408", 1),
+    ("https://no-prescription-meds.example.com/order/now", 1),
+    ("http://cheapest-viagra.example.com/en/77", 1),
+    ("https://seo-spam.example.com/de/301", 1),
+    ("https://backlinks-farm.example.net/buy/links", 1),
+    ("https://bulk-spam-mailer.example.com/en/5", 1),
+    ("http://royal-casino.example.com/en/bonus", 1),
+    ("https://online-casino-slots.example.net/free/spins", 1),
+    ("https://poker-win-big.example.com/es/61", 1),
+    ("http://sports-bets.example.net/en/640", 1),
+    ("https://www.best-betting-odds.example.com/es/18", 1),
+    ("http://free-lottery-prizes.example.com/claim", 1),
+    ("https://win-prizes-now.example.com/click", 1),
     ("https://adult-videos.example.com/xxx/1", 1),
     ("http://hot-xxx-cams.example.net/live", 1),
-    ("http://adult-x.example.com/en/233", 1),
-    ("https://win-prizes-now.example.com/click", 1),
+    ("https://adult-dating.example.com/fr/233", 1),
+    ("http://m.sexy-singles.example.net/en/9", 1),
     ("http://replica-watches.example.net/sale", 1),
+    ("https://cheap-designer-bags.example.com/en/31", 1),
     ("https://payday-loans-fast.example.com/apply", 1),
+    ("http://instant-credit-cash.example.net/en/402", 1),
     ("http://torrent-warez.example.net/crack/keygen", 1),
-    ("https://ads-track.example.com/en/51", 1),
-    ("http://ads-track.example.net/pixel/7", 1),
-    ("http://casino-win.example.com/en/98", 1),
-    ("https://casino-win.example.net/fr/340", 1),
-    ("http://free-bets.example.com/en/640", 1),
-    ("https://www.free-bets.example.net/es/18", 1),
-    ("http://www.therand.example.com/en/12", 0),
-    ("https://blog.thation.example.net/fr/408", 0),
+    ("https://free-movie-downloads.example.com/de/88", 1),
+    ("https://ads-network.example.com/en/51", 1),
+    ("http://click-tracker.example.net/pixel/7", 1),
+    ("https://m.popup-ads.example.com/en/19", 1),
+    ("http://lose-weight-fast.example.com/en/98", 1),
+    ("https://work-from-home-cash.example.net/fr/340", 1),
     ("https://news.example.com/politics/2021/report", 0),
-    ("http://thering.example.org/en/77", 0),
-    ("https://www.thented.example.com/de/301", 0),
-    ("https://m.thouer.example.net/es/533/", 0),
     ("http://library.example.com/en/catalogue", 0),
     ("https://university.example.net/research/papers", 0),
     ("https://recipes.example.com/soup/1", 0),
@@ -60,15 +63,26 @@ LABELLED_URLS = (
     ("https://museum.example.com/visit", 0),
     ("http://gardening.example.net/roses", 0),
     ("https://weather-service.example.com/today", 0),
-    ("http://blog.thenes.example.net/en/960", 0),
-    ("http://www.thendi.example.com/en/451", 0),
-    ("https://thonth.example.net/en/138.html", 0),
-    ("http://m.thathe.example.com/es/27", 0),
-    ("https://tionand.example.net/en/702", 0),
-    ("https://www.tionhe.example.com/en/366/", 0),
-    ("http://blog.thshon.example.com/en/849", 0),
-    ("https://ththat.example.net/fr/590", 0),
-    ("http://ththis.example.com/en/215", 0),
+    ("http://www.northern-times.example.com/en/12", 0),
+    ("https://blog.mountain-walks.example.net/fr/408", 0),
+    ("https://www.thornton.example.com/de/301", 0),
+    ("https://m.bookshop.example.net/es/533/", 0),
+    ("http://blog.astronomy.example.net/en/960", 0),
+    ("http://www.kitchen.example.com/en/451", 0),
+    ("https://history.example.net/en/138.html", 0),
+    ("http://m.theatre.example.com/es/27", 0),
+    ("https://nationalpark.example.net/en/702", 0),
+    ("https://www.stationery.example.com/en/366/", 0),
+    ("http://blog.birdwatch.example.com/en/849", 0),
+    ("https://chess.example.net/fr/590", 0),
+    ("http://language.example.com/en/215", 0),
+    ("https://m.another.example.com/en/77", 0),
+    ("http://city-council.example.net/en/640", 0),
+    ("https://www.railway.example.com/es/18", 0),
+    ("http://orchestra.example.net/en/5", 0),
+    ("https://physics.example.com/fr/233", 0),
+    ("http://m.village-school.example.com/en/98", 0),
+    ("https://blog.thimble.example.net/en/31", 0),
     ("", 0),
 )
 
@@ -123,13 +137,15 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
     """Fit the model on a small table of ``url`` and ``label`` (1: block)."""
     rows = labelled.select(
         _grams(url_host(F.col("url")), url_path(F.col("url"))).alias("grams"), F.col("label").cast("double")
-    )
-    return Pipeline(
+    ).coalesce(1).cache()
+    model = Pipeline(
         stages=[
             HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True),
             LogisticRegression(maxIter=50, regParam=0.01, standardization=False),
         ]
-    ).fit(rows.coalesce(1).cache())
+    ).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
