@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from varzea.operators.upsert import MergeRejected, unique_key_check
+from varzea.operators.upsert import MergeRejected, diff_by_key, unique_key_check
 from varzea.plans.common import current_matches
 from varzea.plans.facts import build_event_fact, build_match_fact
+from varzea.plans.warehouse import build_gold_quality_report
 from varzea.sources.feeds import Feeds
 from varzea.sources.store import TableStore
 
@@ -31,3 +32,17 @@ def test_the_key_check_of_a_keyed_table_shuffles_nothing(spark, tmp_path):
         store.upsert(spark.range(4).selectExpr("id % 2 AS k"), "t", "k", check)
     assert store.read("t").count() == 110
     assert len(plans) == 3 and not any("Exchange" in p for p in plans)
+
+
+def test_tables_stored_by_a_key_are_compared_without_a_shuffle(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    then = store.write(spark.range(1, 50).selectExpr("md5(string(id)) AS k", "id AS n", "1 AS v"), "then", key="k")
+    now = store.write(spark.range(2, 51).selectExpr("md5(string(id)) AS k", "id AS n", "IF(id = 7, 2, 1) AS v"), "now", key="k")
+    diff = diff_by_key(then, now, "k", "gone", "new", shown="n")
+    assert {tuple(r) for r in diff.collect()} == {(1, "gone"), (7, "changed"), (50, "new")}
+    assert "Exchange" not in diff._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_quality_report_stores_events_by_their_key(spark, tiny, tmp_path):
+    build_gold_quality_report(spark, tiny, TableStore(spark, str(tmp_path)))
+    assert [p.name.partition("-in-")[0] for p in (tmp_path / "fct_eventos").iterdir()] == ["version-000001-by-event_sk"]
