@@ -44,11 +44,12 @@ def build_approx_goal_minute_quantiles(events: DataFrame, matches: DataFrame) ->
 
 
 def build_frequent_event_players(events: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    total = events.agg(F.count(F.lit(1))).first()[0]
-    if not total:
-        return events.sparkSession.createDataFrame([], "player_id string, share double")
-    counts = events.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(share * total)).select("player_id", (F.col("n") / F.lit(total)).alias("share"))
+    counts = events.groupBy("player_id").agg(F.count(F.lit(1)).alias("n"))  # events without a player count in the total
+    total = counts.agg(F.sum("n").alias("total"))
+    frequent = counts.crossJoin(F.broadcast(total)).where(
+        F.col("player_id").isNotNull() & (F.col("n") >= F.lit(float(share)) * F.col("total"))
+    )
+    return frequent.select("player_id", (F.col("n") / F.col("total")).alias("share"))
 
 
 # ---- jobs over a feed folder -------------------------------------------------
