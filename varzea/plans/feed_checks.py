@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varzea.operators.relational import split_repeated
 from varzea.sources.feeds import RAW_PLAYER_FEED, SILVER_FEEDS, Feeds
 
 # Business keys of the feeds.
@@ -128,8 +129,13 @@ def build_feed_orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
-    """Total rows, distinct rows (all columns, NULLs equal) and surplus copies."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    """Total rows, distinct rows (all columns, NULLs equal) and surplus copies.
+
+    Only rows that may have copies are compared whole.
+    """
+    once, repeated = split_repeated(df, df.columns)
+    per_row = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c")).select("__c")
+    per_row = per_row.unionByName(once.select(F.lit(1).cast("bigint").alias("__c")))
     return per_row.agg(
         F.coalesce(F.sum("__c"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
