@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from varzea.operators.upsert import MergeRejected, diff_by_key, unique_key_check
 from varzea.plans.common import current_matches
@@ -46,3 +47,16 @@ def test_tables_stored_by_a_key_are_compared_without_a_shuffle(spark, tmp_path):
 def test_the_quality_report_stores_events_by_their_key(spark, tiny, tmp_path):
     build_gold_quality_report(spark, tiny, TableStore(spark, str(tmp_path)))
     assert [p.name.partition("-in-")[0] for p in (tmp_path / "fct_eventos").iterdir()] == ["version-000001-by-event_sk"]
+
+
+def test_a_write_leaves_no_shuffle_files(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "t", key="k")
+    assert not shuffles() - before
