@@ -221,13 +221,17 @@ def build_time_in_lead(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def build_player_team_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
-    ev = with_match_context(
-        events.where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull()),
-        matches, columns=("match_season_year", "match_date"),
-    )
+    """Events are counted per match first, dealt to as many tasks as ``spark.sql.shuffle.partitions``
+    says, so that no task holds more groups when there are more matches and tasks."""
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = events.where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull()).select("match_src_id", "player_id", "team_id")
+    per_match = named.repartition(parts, "match_src_id").groupBy("match_src_id", "player_id", "team_id").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    ev = with_match_context(per_match, matches, columns=("match_season_year", "match_date"))
     return ev.groupBy("player_id", "match_season_year", "team_id").agg(
-        F.countDistinct("match_src_id").alias("matches"),
-        F.count(F.lit(1)).alias("events"),
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("events").alias("events"),
         F.min("match_date").alias("first_kickoff"),
         F.max("match_date").alias("last_kickoff"),
     )
