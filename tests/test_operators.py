@@ -14,6 +14,7 @@ from varzea.operators.quality import Rule, quality_report
 from varzea.operators.relational import competition_rank, current_rows
 from varzea.operators.sides import match_sides
 from varzea.operators.upsert import MergeRejected, batch_problems, diff_by_key, guard_batch, merge_by_key, unique_key_check
+from varzea.plans.common import with_match_context
 from varzea.sources.store import TableStore
 
 
@@ -110,3 +111,10 @@ def test_batch_problems_and_diff(spark):
     b = spark.createDataFrame([(2, None), (3, "Z"), (4, "w")], "k long, v string")
     diff = {(r.k, r.difference) for r in diff_by_key(a, b, "k", "only_a", "only_b").collect()}
     assert diff == {(1, "only_a"), (3, "changed"), (4, "only_b")}
+
+
+def test_events_meet_matches_in_as_many_tasks_as_set(spark):
+    events = spark.range(1000).select((F.col("id") % 100).alias("match_src_id"))
+    matches = spark.range(100).select(F.col("id").alias("match_id"), F.lit(1).alias("tournament_id"), F.lit(2024).alias("match_season_year"))
+    tasks = with_match_context(events, matches).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from varzea.functions.cleaning import is_plain_digits
 from varzea.functions.outcomes import both_scored
-from varzea.operators.relational import competition_rank, greatest_per_key, null_safe_join, spread_lookup
+from varzea.operators.relational import competition_rank, dealt_by, greatest_per_key, null_safe_join, spread_lookup
 from varzea.operators.sides import match_sides
 from varzea.plans.common import (
     GOAL_DETAILS,
@@ -221,11 +221,9 @@ def build_time_in_lead(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def build_player_team_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Events are counted per match first, dealt to as many tasks as ``spark.sql.shuffle.partitions``
-    says, so that no task holds more groups when there are more matches and tasks."""
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Events are counted per match first, which leaves one row per match, player and team."""
     named = events.where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull()).select("match_src_id", "player_id", "team_id")
-    per_match = named.repartition(parts, "match_src_id").groupBy("match_src_id", "player_id", "team_id").agg(
+    per_match = dealt_by(named, "match_src_id").groupBy("match_src_id", "player_id", "team_id").agg(
         F.count(F.lit(1)).alias("events")
     )
     ev = with_match_context(per_match, matches, columns=("match_season_year", "match_date"))
